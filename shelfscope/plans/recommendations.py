@@ -155,22 +155,25 @@ class SimilarityInputs:
     """Unit-length user and document vectors sharing one entry order."""
 
     def __init__(self, spark: SparkSession, data_dir: str, sample_users: bool = False,
-                 num_features: int = DEFAULT_NUM_FEATURES) -> None:
+                 num_features: int = DEFAULT_NUM_FEATURES, with_profiles: bool = True) -> None:
         weights, idf = item_weights(spark, data_dir, num_features)
         weights = _materialized(weights)
-        profiles = _profiles(spark, data_dir, weights, sample=sample_users)
-        self.profiles = profiles
         self.weights = weights
-        order = features.bounded_broadcast(idf.select("bucket", "idf"), num_features)
-        user_vectors = vectors.assemble(profiles.join(order, "bucket"), ["user_id"], "bucket", "value", "idf")
+        self.num_features = num_features
         doc_vectors = vectors.assemble(weights, ["doc_id", "parent_asin"], "bucket", "weight", "idf")
-        self.users = _materialized(vectors.unit_vectors(user_vectors))
         self.docs = _materialized(vectors.unit_vectors(doc_vectors))
-        self.num_features = num_features
-
-    def hashed(self) -> tuple[DataFrame, DataFrame]:
-        users = vectors.with_lsh_bucket(self.users, self.num_features)
+        if with_profiles:
+            profiles = _profiles(spark, data_dir, weights, sample=sample_users)
+            self.profiles = profiles
+            order = features.bounded_broadcast(idf.select("bucket", "idf"), num_features)
+            user_vectors = vectors.assemble(
+                profiles.join(order, "bucket"), ["user_id"], "bucket", "value", "idf"
+            )
+            self.users = _materialized(vectors.unit_vectors(user_vectors))
+
+    def hashed(self) -> tuple[DataFrame | None, DataFrame]:
         docs = vectors.with_lsh_bucket(self.docs, self.num_features)
+        users = vectors.with_lsh_bucket(self.users, self.num_features) if hasattr(self, "users") else None
         return users, docs
 
     def exact_pairs(self) -> DataFrame:
@@ -182,6 +185,13 @@ class SimilarityInputs:
         return similarity.nearest_per_item(pairs)
 
 
+def lsh_bucket_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-projection bucket (seed 42, width 1.0) of every non-zero unit item vector."""
+    inputs = SimilarityInputs(spark, data_dir, with_profiles=False)
+    _, docs = inputs.hashed()
+    return docs.select("parent_asin", F.col("lsh_bucket").alias("bucket"))
+
+
 def similarity_pairs_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (user, item) pair of unit vectors strictly closer than distance 1.0."""
     return SimilarityInputs(spark, data_dir).exact_pairs()
