@@ -19,7 +19,6 @@ from shelfscope.sources.tables import (
     STOP_WORDS,
     fresh_output_path,
     read_table,
-    shared_work_root,
     write_parquet,
 )
 
@@ -65,10 +64,15 @@ def item_weights(
     )
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from there."""
-    shared_work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared work folder and continue from there.
+
+    One pass computes and writes it (a reliable ``checkpoint()`` would
+    compute it twice); later stages, and any retry after a lost executor,
+    start from the written files instead of replaying the lineage."""
+    path = fresh_output_path(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
 
 
 def item_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,11 +161,11 @@ class SimilarityInputs:
     def __init__(self, spark: SparkSession, data_dir: str, sample_users: bool = False,
                  num_features: int = DEFAULT_NUM_FEATURES, with_profiles: bool = True) -> None:
         weights, idf = item_weights(spark, data_dir, num_features)
-        weights = _materialized(weights)
+        weights = _materialized(weights, "item_weights")
         self.weights = weights
         self.num_features = num_features
         doc_vectors = vectors.assemble(weights, ["doc_id", "parent_asin"], "bucket", "weight", "idf")
-        self.docs = _materialized(vectors.unit_vectors(doc_vectors))
+        self.docs = _materialized(vectors.unit_vectors(doc_vectors), "item_unit_vectors")
         if with_profiles:
             profiles = _profiles(spark, data_dir, weights, sample=sample_users)
             self.profiles = profiles
@@ -169,7 +173,7 @@ class SimilarityInputs:
             user_vectors = vectors.assemble(
                 profiles.join(order, "bucket"), ["user_id"], "bucket", "value", "idf"
             )
-            self.users = _materialized(vectors.unit_vectors(user_vectors))
+            self.users = _materialized(vectors.unit_vectors(user_vectors), "user_unit_vectors")
 
     def hashed(self) -> tuple[DataFrame | None, DataFrame]:
         docs = vectors.with_lsh_bucket(self.docs, self.num_features)
