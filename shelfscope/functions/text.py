@@ -90,7 +90,11 @@ def tokenize(col: Column) -> Column:
 
 
 def remove_words(tokens: Column, words: list[str]) -> Column:
-    """Drop tokens whose lower case is one of ``words``; order and repeats stay."""
+    """Drop tokens whose lower case is one of ``words``; order and repeats stay.
+
+    A column expression for small lists; for whole tables prefer
+    :func:`shelfscope.operators.features.without_stop_words`, which uses
+    Spark ML's hash-set based ``StopWordsRemover``."""
     lowered_words = sorted({w.lower() for w in words})
     if not lowered_words:
         return tokens

@@ -11,11 +11,12 @@ moves whole documents through one task or the driver.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.hashing import DEFAULT_NUM_FEATURES, with_hashed_counts
-from shelfscope.functions.text import remove_words, tokenize
+from shelfscope.functions.text import tokenize
 
 # The IDF table has at most num_features rows; it is broadcast only while
 # that bound stays below this many buckets (about 48 MB).
@@ -30,9 +31,21 @@ def number_documents(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
     return df.withColumn(id_col, F.monotonically_increasing_id())
 
 
+def without_stop_words(df: DataFrame, tokens: str, stop_words: list[str], out: str) -> DataFrame:
+    """Add ``out``: ``tokens`` without stop words, ignoring case; order, repeats and ``""`` stay.
+
+    Spark ML's ``StopWordsRemover`` does the lookup in a JVM hash set."""
+    remover = StopWordsRemover(
+        inputCol=tokens, outputCol=out, stopWords=list(stop_words), caseSensitive=False, locale="en_US"
+    )
+    return remover.transform(df)
+
+
 def with_terms(df: DataFrame, text_col: str, stop_words: list[str], out: str = "terms") -> DataFrame:
     """Add the token list of ``text_col`` without stop words (NULL text reads as ``""``)."""
-    return df.withColumn(out, remove_words(tokenize(F.col(text_col)), stop_words))
+    tokens = f"__tokens_{out}"
+    with_tokens = df.withColumn(tokens, tokenize(F.col(text_col)))
+    return without_stop_words(with_tokens, tokens, stop_words, out).drop(tokens)
 
 
 def term_counts(
@@ -82,12 +95,18 @@ def tfidf(
     stop_words: list[str],
     num_features: int = DEFAULT_NUM_FEATURES,
     doc_id: str = "doc_id",
+    materialize=None,
 ) -> tuple[DataFrame, DataFrame]:
     """TF-IDF of numbered documents: ``(long-form weights, idf table)``.
 
     ``docs`` must carry ``doc_id`` (see :func:`number_documents`); ``id_cols``
-    lists the columns carried into every weight row, ``doc_id`` among them."""
+    lists the columns carried into every weight row, ``doc_id`` among them.
+    Fitting the IDF and applying it both read the term counts; pass
+    ``materialize`` (a function that writes a DataFrame and returns it read
+    back) so they are computed once."""
     with_t = with_terms(docs, text_col, stop_words)
     tf = term_counts(with_t, id_cols, "terms", num_features)
+    if materialize is not None:
+        tf = materialize(tf)
     idf = idf_table(tf, docs, doc_id)
     return apply_idf(tf, idf, num_features), idf

@@ -140,14 +140,20 @@ def gaussian_component(index: Column, seed: int = LSH_SEED, table: int = 0) -> C
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
 
 
-def projection_length(spark, num_features: int = DEFAULT_NUM_FEATURES, seed: int = LSH_SEED, table: int = 0) -> Column:
-    """Length of the random direction over all ``num_features`` dimensions, as a scalar subquery."""
-    g = gaussian_component(F.col("id"), seed, table)
-    return spark.range(num_features).select(F.sqrt(F.sum(g * g))).scalar()
+def random_direction(spark, num_features: int = DEFAULT_NUM_FEATURES, seed: int = LSH_SEED, table: int = 0) -> DataFrame:
+    """The seeded random direction as a table ``(index, r)``, one row per bucket.
+
+    Every component is a function of (seed, table, index) alone, so any
+    executor computes the same direction; the table has exactly
+    ``num_features`` rows, which bounds what is broadcast."""
+    return spark.range(num_features).select(
+        F.col("id").cast("int").alias("index"), gaussian_component(F.col("id"), seed, table).alias("r")
+    )
 
 
 def with_lsh_bucket(
     vectors: DataFrame,
+    id_cols: list[str],
     num_features: int = DEFAULT_NUM_FEATURES,
     seed: int = LSH_SEED,
     bucket_length: float = LSH_BUCKET_LENGTH,
@@ -156,13 +162,17 @@ def with_lsh_bucket(
 ) -> DataFrame:
     """Random-projection hash: ``floor(v . r / bucket_length)`` for a seeded unit direction ``r``.
 
-    ``r`` has one Gaussian component per bucket derived from (seed, table,
-    bucket), so every executor and every run computes the same direction
-    without shipping it; only its length is a one-row subquery."""
-    raw = F.aggregate(
-        F.col("entries"),
-        F.lit(0.0),
-        lambda acc, e: acc + e["value"] * gaussian_component(e["index"], seed, table),
+    The projection is a broadcast join of the vector entries with the
+    direction table and a sum per vector; the direction's length is a
+    one-row scalar subquery."""
+    spark = vectors.sparkSession
+    direction = random_direction(spark, num_features, seed, table)
+    length = direction.select(F.sqrt(F.sum(F.col("r") * F.col("r")))).scalar()
+    projections = (
+        vectors.select(*id_cols, F.inline(F.col("entries")))
+        .join(F.broadcast(direction), "index")
+        .groupBy(*id_cols)
+        .agg(F.sum(F.col("value") * F.col("r")).alias("_projection"))
     )
-    length = projection_length(vectors.sparkSession, num_features, seed, table)
-    return vectors.withColumn(out, F.floor(raw / length / F.lit(float(bucket_length))))
+    bucket = F.floor(F.coalesce(F.col("_projection"), F.lit(0.0)) / length / F.lit(float(bucket_length)))
+    return vectors.join(projections, id_cols, "left").withColumn(out, bucket).drop("_projection")

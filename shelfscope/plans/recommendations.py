@@ -36,10 +36,12 @@ def load_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def clean_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reviews of the landed review table."""
     return cleaning.clean_reviews(read_table(spark, data_dir, REVIEW_LANDED))
 
 
 def clean_item_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean item table of the landed item metadata."""
     return cleaning.clean_items(read_table(spark, data_dir, ITEM_LANDED))
 
 
@@ -61,6 +63,7 @@ def item_weights(
         "combined_text",
         load_stop_words(spark, data_dir),
         num_features,
+        materialize=lambda df: _materialized(df, "term_counts"),
     )
 
 
@@ -155,44 +158,56 @@ def user_taste_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def unit_vector_tables(
+    weights: DataFrame,
+    profiles: DataFrame | None,
+    num_features: int = DEFAULT_NUM_FEATURES,
+) -> tuple[DataFrame | None, DataFrame]:
+    """Unit user and document vectors, with their hash bucket, written once.
+
+    Entries carry minus the IDF as their order key (rare features first).
+    The IDF per bucket is read from the weights, a table of at most
+    ``num_features`` rows, so it is broadcast.  Both tables are written under
+    the shared work folder, because the similarity join reads each of them
+    several times.  Users get a numeric ``user_key`` for the joins."""
+    doc_vectors = vectors.assemble(weights, ["doc_id", "parent_asin"], "bucket", "weight", "idf")
+    docs = _materialized(
+        vectors.with_lsh_bucket(vectors.unit_vectors(doc_vectors), ["doc_id"], num_features),
+        "item_unit_vectors",
+    )
+    if profiles is None:
+        return None, docs
+    order = features.bounded_broadcast(weights.select("bucket", "idf").distinct(), num_features)
+    user_vectors = vectors.assemble(profiles.join(order, "bucket"), ["user_id"], "bucket", "value", "idf")
+    keyed = vectors.unit_vectors(user_vectors).withColumn("user_key", F.monotonically_increasing_id())
+    users = _materialized(
+        vectors.with_lsh_bucket(keyed, ["user_key"], num_features),
+        "user_unit_vectors",
+    )
+    return users, docs
+
+
 class SimilarityInputs:
-    """Unit-length user and document vectors sharing one entry order."""
+    """Unit-length user and document vectors of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, sample_users: bool = False,
                  num_features: int = DEFAULT_NUM_FEATURES, with_profiles: bool = True) -> None:
-        weights, idf = item_weights(spark, data_dir, num_features)
-        weights = _materialized(weights, "item_weights")
-        self.weights = weights
-        self.num_features = num_features
-        doc_vectors = vectors.assemble(weights, ["doc_id", "parent_asin"], "bucket", "weight", "idf")
-        self.docs = _materialized(vectors.unit_vectors(doc_vectors), "item_unit_vectors")
-        if with_profiles:
-            profiles = _profiles(spark, data_dir, weights, sample=sample_users)
-            self.profiles = profiles
-            order = features.bounded_broadcast(idf.select("bucket", "idf"), num_features)
-            user_vectors = vectors.assemble(
-                profiles.join(order, "bucket"), ["user_id"], "bucket", "value", "idf"
-            )
-            self.users = _materialized(vectors.unit_vectors(user_vectors), "user_unit_vectors")
-
-    def hashed(self) -> tuple[DataFrame | None, DataFrame]:
-        docs = vectors.with_lsh_bucket(self.docs, self.num_features)
-        users = vectors.with_lsh_bucket(self.users, self.num_features) if hasattr(self, "users") else None
-        return users, docs
+        weights, _ = item_weights(spark, data_dir, num_features)
+        self.weights = _materialized(weights, "item_weights")
+        self.profiles = _profiles(spark, data_dir, self.weights, sample_users) if with_profiles else None
+        self.users, self.docs = unit_vector_tables(self.weights, self.profiles, num_features)
 
     def exact_pairs(self) -> DataFrame:
-        return similarity.nearest_per_item(similarity.similar_pairs(self.users, self.docs))
+        return similarity.nearest_per_item(similarity.similar_pairs(self.users, self.docs, user_key="user_key"))
 
     def hashed_pairs(self) -> DataFrame:
-        users, docs = self.hashed()
-        pairs = similarity.similar_pairs(users, docs, hash_key="lsh_bucket")
+        pairs = similarity.similar_pairs(self.users, self.docs, hash_key="lsh_bucket", user_key="user_key")
         return similarity.nearest_per_item(pairs)
 
 
 def lsh_bucket_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-projection bucket (seed 42, width 1.0) of every non-zero unit item vector."""
-    inputs = SimilarityInputs(spark, data_dir, with_profiles=False)
-    _, docs = inputs.hashed()
+    docs = SimilarityInputs(spark, data_dir, with_profiles=False).docs
     return docs.select("parent_asin", F.col("lsh_bucket").alias("bucket"))
 
 
@@ -245,7 +260,7 @@ def lsh_recall_against_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = SimilarityInputs(spark, data_dir)
     exact = inputs.exact_pairs()
     found = inputs.hashed_pairs()
-    users, docs = inputs.hashed()
+    users, docs = inputs.users, inputs.docs
     users_per_bucket = users.groupBy("lsh_bucket").agg(F.count(F.lit(1)).alias("users"))
     items_per_bucket = docs.groupBy("lsh_bucket").agg(F.count_distinct("parent_asin").alias("items"))
     candidates = users_per_bucket.join(items_per_bucket, "lsh_bucket").select(
@@ -304,15 +319,8 @@ def reviews_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     write_parquet(vectors.user_profiles(reviews, weights), profiles_path)
     profiles = spark.read.parquet(profiles_path)
 
-    order = weights.select("bucket", "idf").distinct()
-    user_vectors = vectors.assemble(
-        profiles.join(features.bounded_broadcast(order, DEFAULT_NUM_FEATURES), "bucket"),
-        ["user_id"], "bucket", "value", "idf",
-    )
-    doc_vectors = vectors.assemble(weights, ["doc_id", "parent_asin"], "bucket", "weight", "idf")
-    pairs = similarity.nearest_per_item(
-        similarity.similar_pairs(vectors.unit_vectors(user_vectors), vectors.unit_vectors(doc_vectors))
-    )
+    users, docs = unit_vector_tables(weights, profiles)
+    pairs = similarity.nearest_per_item(similarity.similar_pairs(users, docs, user_key="user_key"))
     recs = similarity.collect_recommendations(similarity.top_k(pairs))
     write_parquet(recs, recs_path)
     return spark.read.parquet(recs_path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions import parsing, text
 from shelfscope.functions.hashing import with_term_bucket
-from shelfscope.operators import cleaning
+from shelfscope.operators import cleaning, features
 from shelfscope.plans.recommendations import clean_item_table, clean_review_table, load_stop_words
 from shelfscope.sources import landing
 from shelfscope.sources.tables import (
@@ -70,9 +70,6 @@ def lowercase_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return _distinct(spark, data_dir, ITEM_RAW, "title").withColumn("lowered", text.lowercase(F.col("title")))
 
 
-LOWERCASE_TEXT_SQL = "SELECT DISTINCT title, lower(title) AS lowered FROM item_raw"
-
-
 def strip_html_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct title with markup tags replaced by spaces."""
     return _distinct(spark, data_dir, ITEM_RAW, "title", keep_null=False).withColumn(
@@ -110,7 +107,7 @@ def _filtered_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("text"), F.lit("")).alias("text")
     ).distinct()
     words = load_stop_words(spark, data_dir)
-    return texts.withColumn("filtered", text.remove_words(text.tokenize(F.col("text")), words))
+    return features.with_terms(texts, "text", words, "filtered")
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,8 +104,8 @@ def test_top_k_ties_keep_smallest_keys(spark):
 def test_lsh_buckets_are_deterministic_and_unit_range(spark):
     rows = [(f"u{i}", b, float((i * 7 + b) % 5 + 1), 1.0) for i in range(20) for b in range(i % 4, 9)]
     unit = vectors.unit_vectors(_vectors(spark, rows, ["user_id"]))
-    a = {r.user_id: r.lsh_bucket for r in vectors.with_lsh_bucket(unit).collect()}
-    b = {r.user_id: r.lsh_bucket for r in vectors.with_lsh_bucket(unit.repartition(3)).collect()}
+    a = {r.user_id: r.lsh_bucket for r in vectors.with_lsh_bucket(unit, ["user_id"]).collect()}
+    b = {r.user_id: r.lsh_bucket for r in vectors.with_lsh_bucket(unit.repartition(3), ["user_id"]).collect()}
     assert a == b and set(a.values()) <= {-1, 0, 1}
 
 
