@@ -19,9 +19,10 @@ def frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return interactions.frequent_keys(_usable_reviews(spark, data_dir), "parent_asin")
 
 
+# Some stored NaN bit patterns escape DuckDB's isnan(); their text form is 'nan'.
 FREQUENT_ITEMS_SQL = """
 SELECT parent_asin, count(*) AS reviews FROM review_raw
-WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL AND rating IS NOT NULL AND lower(CAST(rating AS VARCHAR)) NOT IN ('nan', '-nan')
 GROUP BY parent_asin HAVING count(*) >= 5
 """
 
@@ -33,7 +34,7 @@ def frequent_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FREQUENT_USERS_SQL = """
 SELECT user_id, count(*) AS reviews FROM review_raw
-WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL AND rating IS NOT NULL AND lower(CAST(rating AS VARCHAR)) NOT IN ('nan', '-nan')
 GROUP BY user_id HAVING count(*) >= 5
 """
 
@@ -69,7 +70,7 @@ def support_filter_interactions(spark: SparkSession, review_paths: list[str], ou
 SUPPORT_FILTER_SQL = """
 WITH i AS (
   SELECT user_id, parent_asin AS item_id, rating, timestamp FROM review_raw
-  WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)),
+  WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL AND rating IS NOT NULL AND lower(CAST(rating AS VARCHAR)) NOT IN ('nan', '-nan')),
 s1 AS (SELECT * FROM i WHERE item_id IN (SELECT item_id FROM i GROUP BY item_id HAVING count(*) >= 5))
 SELECT * FROM s1 WHERE user_id IN (SELECT user_id FROM s1 GROUP BY user_id HAVING count(*) >= 5)
 """

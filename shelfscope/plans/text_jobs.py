@@ -207,9 +207,10 @@ def drop_incomplete_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_incomplete(read_table(spark, data_dir, REVIEW_RAW))
 
 
+# Some stored NaN bit patterns escape DuckDB's isnan(); their text form is 'nan'.
 DROP_INCOMPLETE_REVIEWS_SQL = (
     "SELECT * FROM review_raw WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL "
-    "AND rating IS NOT NULL AND NOT isnan(rating)"
+    "AND rating IS NOT NULL AND lower(CAST(rating AS VARCHAR)) NOT IN ('nan', '-nan')"
 )
 
 
