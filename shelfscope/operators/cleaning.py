@@ -33,6 +33,24 @@ CLEAN_ITEM_COLUMNS = (
 )
 
 
+def project_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select and rename columns in one projection: ``{output_name: source}``.
+
+    A source may name a struct field with a dotted path (``"details.brand"``);
+    columns not named are dropped, and the scan reads only what is kept."""
+    return df.select(*[F.col(source).alias(name) for name, source in mapping.items()])
+
+
+def fill_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Replace NULL in the named columns by their default values."""
+    return df.select(
+        *[
+            F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c)
+            for c in df.columns
+        ]
+    )
+
+
 def usable_rating(rating: Column) -> Column:
     """A rating is usable when it is neither NULL nor NaN."""
     return rating.isNotNull() & ~F.isnan(rating)
@@ -60,13 +78,11 @@ def clean_reviews(landed: DataFrame) -> DataFrame:
         "helpful_vote": parsing.truncated_int(F.col("helpful_vote")),
         "verified_purchase": parsing.parse_flag(F.col("verified_purchase")),
         "timestamp": parsing.epoch_ms_to_timestamp(F.col("timestamp")),
-        "title": F.coalesce(F.col("title"), F.lit("")),
-        "text": F.coalesce(F.col("text"), F.lit("")),
     }
     out = landed.select(
         *[typed[c].alias(c) if c in typed else F.col(c) for c in landed.columns]
     )
-    return drop_incomplete(out)
+    return drop_incomplete(fill_defaults(out, {"title": "", "text": ""}))
 
 
 def clean_items(
@@ -130,11 +146,12 @@ def title_comparison(
     )
 
 
+# Interactions keep these review columns, renaming the item key.
+INTERACTION_COLUMNS = {"user_id": "user_id", "item_id": "parent_asin", "rating": "rating", "timestamp": "timestamp"}
+
+
 def review_interactions(reviews: DataFrame) -> DataFrame:
     """Reduce typed reviews to ``user_id, item_id, rating, timestamp``, usable rows only."""
     return drop_incomplete(
-        reviews.select(
-            "user_id", F.col("parent_asin").alias("item_id"), "rating", "timestamp"
-        ),
-        required=("user_id", "item_id", "rating"),
+        project_columns(reviews, INTERACTION_COLUMNS), required=("user_id", "item_id", "rating")
     )

@@ -99,13 +99,21 @@ def to_ml_vector(entries: Column, size: int = DEFAULT_NUM_FEATURES) -> Column:
     return F.from_json(F.to_json(F.struct(raw.alias("v"))), _VECTOR_JSON_SCHEMA)["v"]
 
 
+def attach_item_vectors(reviews: DataFrame, weights: DataFrame, key: str = "parent_asin") -> DataFrame:
+    """Reviews joined with every long-form vector row of their item (inner, exact key).
+
+    Reviews of items without a vector vanish; a key that holds a large share
+    of the reviews is split across tasks by adaptive skew-join handling."""
+    return reviews.join(weights, key)
+
+
 def scale_by_rating(reviews: DataFrame, weights: DataFrame, key: str = "parent_asin") -> DataFrame:
     """``rating * weight`` for every review and every vector row of its item.
 
     An inner equi-join on the item key: reviews of items without a vector give
     nothing, and repeated reviews and vector rows each give their own rows."""
-    return reviews.select("user_id", key, "rating").join(
-        weights.select(key, "bucket", "weight"), key
+    return attach_item_vectors(
+        reviews.select("user_id", key, "rating"), weights.select(key, "bucket", "weight"), key
     ).select(
         "user_id",
         key,
@@ -126,7 +134,7 @@ def user_profiles(reviews: DataFrame, weights: DataFrame, key: str = "parent_asi
     )
     per_item = weights.groupBy(key, "bucket").agg(F.sum("weight").alias("weight_sum"))
     return (
-        per_user_item.join(per_item, key)
+        attach_item_vectors(per_user_item, per_item, key)
         .groupBy("user_id", "bucket")
         .agg(F.sum(F.col("rating_sum") * F.col("weight_sum")).alias("value"))
     )

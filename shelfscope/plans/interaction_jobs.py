@@ -61,8 +61,7 @@ def support_filter_interactions(spark: SparkSession, review_paths: list[str], ou
     Reads the files (gzip allowed) with a declared schema, so no inference
     pass scans them, writes the interactions as Parquet (replacing the
     previous output) and returns what was written."""
-    schema = jsonl.REVIEW_SCHEMA
-    reviews = spark.read.schema(schema).json(review_paths)
+    reviews = jsonl.scan_jsonl(spark, review_paths, jsonl.REVIEW_SCHEMA)
     write_parquet(interactions.support_filter(reviews), output_path)
     return spark.read.parquet(output_path)
 

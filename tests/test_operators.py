@@ -186,3 +186,20 @@ def test_duplicate_keys_count_distinct_rows(spark):
     )
     got = [(r.parent_asin, r.records, r.distinct_records) for r in profiling.duplicate_keys(df, "parent_asin").collect()]
     assert got == [("k", 3, 2)]
+
+
+def test_project_and_fill(spark):
+    df = spark.createDataFrame([("u", ("b",), None)], "user_id string, details struct<brand:string>, title string")
+    out = cleaning.project_columns(df, {"who": "user_id", "brand": "details.brand", "title": "title"})
+    assert out.columns == ["who", "brand", "title"]
+    assert cleaning.fill_defaults(out, {"title": ""}).first().title == ""
+
+
+def test_scan_jsonl_with_declared_schema(spark, tmp_path):
+    from shelfscope.sources import jsonl
+
+    # made-up review lines: rating written as a string is not a number
+    path = tmp_path / "r.jsonl"
+    path.write_text('{"user_id": "u", "rating": "5", "helpful_vote": 3}\n{"user_id": "v", "rating": 4.0}\n')
+    rows = jsonl.scan_jsonl(spark, [str(path)], jsonl.REVIEW_SCHEMA).orderBy("user_id").collect()
+    assert [(r.user_id, r.rating, r.helpful_vote) for r in rows] == [("u", None, 3), ("v", 4.0, None)]
