@@ -44,6 +44,24 @@ def distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_review_table(spark, data_dir).select("user_id").distinct()
 
 
+# Clean-review keys in plain SQL: user and item set, rating a decimal number
+# (so 'nan' and words drop out).
+_CLEAN_REVIEW_KEYS_SQL = r"""
+SELECT user_id, parent_asin FROM review_landed
+WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL
+  AND regexp_matches(regexp_replace(rating, '^\s+|\s+$', '', 'g'),
+                     '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+"""
+
+DISTINCT_REVIEWERS_SQL = f"SELECT DISTINCT user_id FROM ({_CLEAN_REVIEW_KEYS_SQL})"
+
+# The seeded sample: first eight hex digits of md5('42:' || user_id) below 0.2 * 2^32.
+SAMPLE_USERS_SQL = (
+    f"SELECT DISTINCT user_id FROM ({_CLEAN_REVIEW_KEYS_SQL}) "
+    "WHERE ('0x' || substr(md5('42:' || user_id), 1, 8))::UBIGINT < 858993459"
+)
+
+
 def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded 20% sample of the distinct reviewers, decided by each user id alone."""
     return interactions.sample_keys(clean_review_table(spark, data_dir), "user_id")

@@ -131,6 +131,18 @@ def parse_lenient_float(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# A decimal number after stripping surrounding white space; 'nan' in any case is NaN.
+PARSE_LENIENT_FLOAT_SQL = r"""
+SELECT DISTINCT price AS price_text,
+  CASE WHEN regexp_matches(regexp_replace(price, '^\s+|\s+$', '', 'g'),
+                           '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         THEN CAST(regexp_replace(price, '^\s+|\s+$', '', 'g') AS FLOAT)
+       WHEN lower(regexp_replace(price, '^\s+|\s+$', '', 'g')) = 'nan' THEN CAST('nan' AS FLOAT)
+  END AS price
+FROM item_landed
+"""
+
+
 def parse_lenient_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct landed integer text, truncated and rounded."""
     votes = read_table(spark, data_dir, REVIEW_LANDED).select(F.col("helpful_vote").alias("value_text"))
@@ -143,6 +155,25 @@ def parse_lenient_int(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+PARSE_LENIENT_INT_SQL = r"""
+WITH v AS (
+  SELECT DISTINCT value_text FROM (
+    SELECT helpful_vote AS value_text FROM review_landed
+    UNION ALL SELECT rating_number FROM item_landed)),
+n AS (
+  SELECT value_text,
+    CASE WHEN regexp_matches(regexp_replace(value_text, '^\s+|\s+$', '', 'g'),
+                             '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         THEN CAST(regexp_replace(value_text, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS x
+  FROM v)
+SELECT value_text,
+  CASE WHEN trunc(x) BETWEEN -2147483648 AND 2147483647 THEN CAST(trunc(x) AS INTEGER) END AS truncated,
+  CASE WHEN sign(x) * floor(abs(x) + 0.5) BETWEEN -2147483648 AND 2147483647
+       THEN CAST(sign(x) * floor(abs(x) + 0.5) AS INTEGER) END AS rounded
+FROM n
+"""
+
+
 def parse_verified_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct verified-purchase text as a never-NULL boolean."""
     return _distinct(spark, data_dir, REVIEW_LANDED, "verified_purchase", "flag_text").withColumn(

@@ -28,6 +28,10 @@ SQL_CHECKS = [
     (text_jobs.drop_incomplete_reviews, text_jobs.DROP_INCOMPLETE_REVIEWS_SQL),
     (interaction_jobs.frequent_items, interaction_jobs.FREQUENT_ITEMS_SQL),
     (interaction_jobs.frequent_users, interaction_jobs.FREQUENT_USERS_SQL),
+    (interaction_jobs.distinct_reviewers, interaction_jobs.DISTINCT_REVIEWERS_SQL),
+    (interaction_jobs.sample_users, interaction_jobs.SAMPLE_USERS_SQL),
+    (text_jobs.parse_lenient_float, text_jobs.PARSE_LENIENT_FLOAT_SQL),
+    (text_jobs.parse_lenient_int, text_jobs.PARSE_LENIENT_INT_SQL),
 ]
 
 
