@@ -300,27 +300,36 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reviews_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole chain for a 20% user sample, each stage replacing its previous output.
-
-    Stages: clean reviews, clean items, item vectors, user profiles,
-    recommendations.  Each is written as Parquet and the next stage reads
-    what was written."""
-    run = fresh_output_path(spark, "pipeline")
-    reviews_path, items_path = f"{run}/clean_reviews", f"{run}/clean_items"
-    vectors_path, profiles_path, recs_path = f"{run}/item_vectors", f"{run}/user_profiles", f"{run}/recommendations"
-
-    write_parquet(clean_review_table(spark, data_dir), reviews_path)
-    write_parquet(clean_item_table(spark, data_dir), items_path)
-    weights, idf = item_weights(spark, data_dir, items=spark.read.parquet(items_path))
-    write_parquet(weights, vectors_path)
-    weights = spark.read.parquet(vectors_path)
-    reviews = interactions.sample_by_entity(spark.read.parquet(reviews_path), "user_id")
-    write_parquet(vectors.user_profiles(reviews, weights), profiles_path)
-    profiles = spark.read.parquet(profiles_path)
-
-    users, docs = unit_vector_tables(weights, profiles)
+PIPELINE_STAGES = ("clean_reviews", "clean_items", "item_vectors", "user_profiles", "recommendations")
+
+
+def recommendation_pipeline(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str,
+    fraction: float = interactions.SAMPLE_FRACTION,
+    seed: int = interactions.SAMPLE_SEED,
+    num_features: int = DEFAULT_NUM_FEATURES,
+) -> DataFrame:
+    """Landed reviews and items to top-ten recommendations for a seeded user sample.
+
+    Stages, each written to ``output_root/<stage>`` (replacing what a
+    previous run left there) and read back by the next: clean reviews, clean
+    items, item vectors, user profiles, recommendations."""
+    paths = {stage: f"{output_root.rstrip('/')}/{stage}" for stage in PIPELINE_STAGES}
+    write_parquet(clean_review_table(spark, data_dir), paths["clean_reviews"])
+    write_parquet(clean_item_table(spark, data_dir), paths["clean_items"])
+    weights, _ = item_weights(spark, data_dir, num_features, items=spark.read.parquet(paths["clean_items"]))
+    write_parquet(weights, paths["item_vectors"])
+    weights = spark.read.parquet(paths["item_vectors"])
+    reviews = interactions.sample_by_entity(spark.read.parquet(paths["clean_reviews"]), "user_id", fraction, seed)
+    write_parquet(vectors.user_profiles(reviews, weights), paths["user_profiles"])
+    users, docs = unit_vector_tables(weights, spark.read.parquet(paths["user_profiles"]), num_features)
     pairs = similarity.nearest_per_item(similarity.similar_pairs(users, docs, user_key="user_key"))
-    recs = similarity.collect_recommendations(similarity.top_k(pairs))
-    write_parquet(recs, recs_path)
-    return spark.read.parquet(recs_path)
+    write_parquet(similarity.collect_recommendations(similarity.top_k(pairs)), paths["recommendations"])
+    return spark.read.parquet(paths["recommendations"])
+
+
+def reviews_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain for a 20% user sample, in a fresh output folder."""
+    return recommendation_pipeline(spark, data_dir, fresh_output_path(spark, "pipeline"))

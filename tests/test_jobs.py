@@ -112,3 +112,16 @@ def test_hashed_recommendations_are_exact_pairs(spark, small_dir):
     for r in hashed:
         assert exact[(r.user_id, r.item)] == pytest.approx(r.distance, abs=1e-9)
     assert len(hashed) >= 0.6 * len(exact)
+
+
+def test_pipeline_rerun_replaces_and_matches_exact_lists(spark, small_dir):
+    from shelfscope.sources.tables import fresh_output_path
+
+    root = fresh_output_path(spark, "pipeline_test")
+    first = {r.user_id: r.top_10_recommendations for r in recommendations.recommendation_pipeline(spark, small_dir, root).collect()}
+    second = {r.user_id: r.top_10_recommendations for r in recommendations.recommendation_pipeline(spark, small_dir, root).collect()}
+    assert first == second
+    exact = {r.user_id: r.top_10_recommendations for r in recommendations.recommend_exact_top10(spark, small_dir).collect()}
+    assert first and set(first) <= set(exact)
+    for user, recs in first.items():
+        assert [e.item for e in recs] == [e.item for e in exact[user]]
