@@ -184,3 +184,53 @@ def with_lsh_bucket(
     )
     bucket = F.floor(F.coalesce(F.col("_projection"), F.lit(0.0)) / length / F.lit(float(bucket_length)))
     return vectors.join(projections, id_cols, "left").withColumn(out, bucket).drop("_projection")
+
+
+def unit_direction(spark, num_features: int = DEFAULT_NUM_FEATURES, seed: int = LSH_SEED, table: int = 0) -> DataFrame:
+    """The seeded random direction scaled to unit length, as ``(index, r)``."""
+    direction = random_direction(spark, num_features, seed, table)
+    length = direction.select(F.sqrt(F.sum(F.col("r") * F.col("r")))).scalar()
+    return direction.select("index", (F.col("r") / length).alias("r"))
+
+
+def assemble_unit_hashed(
+    long_df: DataFrame,
+    id_cols: list[str],
+    index_col: str,
+    value_col: str,
+    order_col: str,
+    num_features: int = DEFAULT_NUM_FEATURES,
+    seed: int = LSH_SEED,
+    bucket_length: float = LSH_BUCKET_LENGTH,
+    table: int = 0,
+    out: str = "lsh_bucket",
+) -> DataFrame:
+    """Unit vectors with their random-projection bucket, in one aggregation.
+
+    Per id, one ``groupBy`` collects the entries and sums ``value^2`` and
+    ``value * r`` (``r`` from a broadcast of the bounded direction table), so
+    the length and the projection of the unit vector come with the vector
+    itself.  Zero vectors are dropped."""
+    direction = unit_direction(long_df.sparkSession, num_features, seed, table).withColumnRenamed("index", index_col)
+    value = F.col(value_col).cast("double")
+    entry = F.struct(
+        (-F.col(order_col)).cast("double").alias("order"),
+        F.col(index_col).cast("int").alias("index"),
+        value.alias("value"),
+    )
+    grouped = (
+        long_df.join(F.broadcast(direction), index_col, "left")
+        .groupBy(*id_cols)
+        .agg(
+            F.sort_array(F.collect_list(entry)).alias("entries"),
+            F.sum(value * value).alias("_square"),
+            F.sum(value * F.coalesce(F.col("r"), F.lit(0.0))).alias("_projection"),
+        )
+        .filter(F.col("_square") > 0)
+    )
+    length = F.sqrt(F.col("_square"))
+    return grouped.select(
+        *id_cols,
+        normalized(F.col("entries"), length).alias("entries"),
+        F.floor(F.col("_projection") / length / F.lit(float(bucket_length))).alias(out),
+    )

@@ -167,23 +167,21 @@ def unit_vector_tables(
 
     Entries carry minus the IDF as their order key (rare features first).
     The IDF per bucket is read from the weights, a table of at most
-    ``num_features`` rows, so it is broadcast.  Both tables are written under
-    the shared work folder, because the similarity join reads each of them
-    several times.  Users get a numeric ``user_key`` for the joins."""
-    doc_vectors = vectors.assemble(weights, ["doc_id", "parent_asin"], "bucket", "weight", "idf")
+    ``num_features`` rows, so it is broadcast.  Each side is one aggregation
+    (see :func:`vectors.assemble_unit_hashed`), written under the shared work
+    folder because the similarity join reads it several times.  Users get a
+    numeric ``user_key`` for the joins."""
     docs = _materialized(
-        vectors.with_lsh_bucket(vectors.unit_vectors(doc_vectors), ["doc_id"], num_features),
+        vectors.assemble_unit_hashed(weights, ["doc_id", "parent_asin"], "bucket", "weight", "idf", num_features),
         "item_unit_vectors",
     )
     if profiles is None:
         return None, docs
     order = features.bounded_broadcast(weights.select("bucket", "idf").distinct(), num_features)
-    user_vectors = vectors.assemble(profiles.join(order, "bucket"), ["user_id"], "bucket", "value", "idf")
-    keyed = vectors.unit_vectors(user_vectors).withColumn("user_key", F.monotonically_increasing_id())
-    users = _materialized(
-        vectors.with_lsh_bucket(keyed, ["user_key"], num_features),
-        "user_unit_vectors",
+    user_vectors = vectors.assemble_unit_hashed(
+        profiles.join(order, "bucket"), ["user_id"], "bucket", "value", "idf", num_features
     )
+    users = _materialized(user_vectors.withColumn("user_key", F.monotonically_increasing_id()), "user_unit_vectors")
     return users, docs
 
 

@@ -203,3 +203,15 @@ def test_scan_jsonl_with_declared_schema(spark, tmp_path):
     path.write_text('{"user_id": "u", "rating": "5", "helpful_vote": 3}\n{"user_id": "v", "rating": 4.0}\n')
     rows = jsonl.scan_jsonl(spark, [str(path)], jsonl.REVIEW_SCHEMA).orderBy("user_id").collect()
     assert [(r.user_id, r.rating, r.helpful_vote) for r in rows] == [("u", None, 3), ("v", 4.0, None)]
+
+
+def test_one_pass_unit_hashed_equals_stepwise(spark):
+    rows = [(f"u{i}", b, float((i * 7 + b) % 5), 1.0 + b / 10) for i in range(30) for b in range(i % 4, 9)]
+    long_df = spark.createDataFrame(rows, "user_id string, bucket int, weight double, idf double")
+    stepwise = vectors.with_lsh_bucket(
+        vectors.unit_vectors(vectors.assemble(long_df, ["user_id"], "bucket", "weight", "idf")), ["user_id"]
+    )
+    one_pass = vectors.assemble_unit_hashed(long_df, ["user_id"], "bucket", "weight", "idf")
+    a = {r.user_id: (r.lsh_bucket, [(e["index"], round(e["value"], 12)) for e in r.entries]) for r in stepwise.collect()}
+    b = {r.user_id: (r.lsh_bucket, [(e["index"], round(e["value"], 12)) for e in r.entries]) for r in one_pass.collect()}
+    assert a == b
