@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.cleaning import review_interactions
+from shelfscope.operators.joins import skew_aware_join
 
 MIN_SUPPORT = 5
 SAMPLE_FRACTION = 0.2
@@ -24,10 +25,10 @@ def frequent_keys(df: DataFrame, key: str, min_count: int = MIN_SUPPORT, count_n
 def keep_frequent(df: DataFrame, key: str, min_count: int = MIN_SUPPORT) -> DataFrame:
     """Rows whose key has at least ``min_count`` rows.
 
-    A partial-then-final count followed by a left semi join; a key that holds
-    a large share of the rows is split by adaptive skew-join handling instead
-    of landing in one task."""
-    return df.join(frequent_keys(df, key, min_count).select(key), key, "left_semi")
+    A partial-then-final count followed by a left semi join; rows of keys
+    that hold a large share of the data are checked against a broadcast of
+    those few keys where they are, instead of piling into one task."""
+    return skew_aware_join(df, frequent_keys(df, key, min_count).select(key), key, "left_semi")
 
 
 def support_filter(reviews: DataFrame, min_items: int = MIN_SUPPORT, min_users: int = MIN_SUPPORT) -> DataFrame:

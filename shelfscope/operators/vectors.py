@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.functions.hashing import DEFAULT_NUM_FEATURES
+from shelfscope.operators.joins import skew_aware_join
 
 LSH_SEED = 42
 LSH_BUCKET_LENGTH = 1.0
@@ -102,9 +103,10 @@ def to_ml_vector(entries: Column, size: int = DEFAULT_NUM_FEATURES) -> Column:
 def attach_item_vectors(reviews: DataFrame, weights: DataFrame, key: str = "parent_asin") -> DataFrame:
     """Reviews joined with every long-form vector row of their item (inner, exact key).
 
-    Reviews of items without a vector vanish; a key that holds a large share
-    of the reviews is split across tasks by adaptive skew-join handling."""
-    return reviews.join(weights, key)
+    Reviews of items without a vector vanish.  An item can have at most
+    ``num_features`` weight rows per vector row, so the reviews of hot items
+    meet a broadcast of those items' vectors instead of piling into one task."""
+    return skew_aware_join(reviews, weights, key)
 
 
 def scale_by_rating(reviews: DataFrame, weights: DataFrame, key: str = "parent_asin") -> DataFrame:

@@ -215,3 +215,18 @@ def test_one_pass_unit_hashed_equals_stepwise(spark):
     a = {r.user_id: (r.lsh_bucket, [(e["index"], round(e["value"], 12)) for e in r.entries]) for r in stepwise.collect()}
     b = {r.user_id: (r.lsh_bucket, [(e["index"], round(e["value"], 12)) for e in r.entries]) for r in one_pass.collect()}
     assert a == b
+
+
+def test_skew_aware_join_equals_plain_join(spark):
+    from shelfscope.operators.joins import hot_keys, skew_aware_join
+
+    # one key holds a third of the rows; NULL keys never match
+    big = spark.createDataFrame(
+        [("hot", i) for i in range(300)] + [(f"k{i % 50}", i) for i in range(600)] + [(None, 1)], "k string, v int"
+    )
+    small = spark.createDataFrame([("hot", 1), ("hot", 2)] + [(f"k{i}", 3) for i in range(0, 50, 2)] + [(None, 9)], "k string, w int")
+    assert {r.k for r in hot_keys(big, "k", 0.05).collect()} == {"hot"}
+    for how in ("inner", "left_semi"):
+        got = sorted(map(tuple, skew_aware_join(big, small, "k", how, 0.05).collect()))
+        want = sorted(map(tuple, big.join(small, "k", how).collect()))
+        assert got == want
