@@ -20,19 +20,19 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.01
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``hot_share`` of the rows: at most ``1 / hot_share`` of them.
+def hot_keys_of_counts(counts: DataFrame, key: str, rows: str, hot_share: float = HOT_SHARE) -> DataFrame:
+    """Hot keys from a table of row counts per key (``key``, ``rows``).
+
+    The total is the sum of the counts (a scalar subquery over the same
+    aggregate, so Spark computes the counts once); NULL is never hot."""
+    total = counts.select(F.sum(rows).cast("double")).scalar()
+    return counts.filter(F.col(key).isNotNull() & (F.col(rows) >= total * F.lit(hot_share))).select(key)
 
-    A partial-then-final count per key, compared with the total (a scalar
-    subquery); NULL is never a hot key."""
-    total = df.select(F.count(F.lit(1)).cast("double")).scalar()
-    return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") >= total * F.lit(hot_share))
-        .select(key)
-    )
+
+def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFrame:
+    """Keys holding at least ``hot_share`` of the rows: at most ``1 / hot_share`` of them."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return hot_keys_of_counts(counts, key, "_rows", hot_share)
 
 
 def skew_aware_join(
@@ -41,6 +41,7 @@ def skew_aware_join(
     key: str,
     how: str = "inner",
     hot_share: float = HOT_SHARE,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``big.join(small, key, how)`` with hot keys of ``big`` joined by broadcast.
 
@@ -48,10 +49,11 @@ def skew_aware_join(
     hot keys are broadcast; the caller guarantees they are few per key (for
     example at most ``num_features`` vector rows per item), so the broadcast
     holds at most ``1 / hot_share`` times that many rows.  The result has the
-    same rows as the plain join."""
+    same rows as the plain join.  ``hot`` may pass the hot keys when they
+    are already known (for example from counts the caller has anyway)."""
     if how not in ("inner", "left_semi"):
         raise ValueError("skew_aware_join supports inner and left_semi joins")
-    hot = F.broadcast(hot_keys(big, key, hot_share))
+    hot = F.broadcast(hot_keys(big, key, hot_share) if hot is None else hot)
     big_hot = big.join(hot, key, "left_semi")
     big_cold = big.join(hot, key, "left_anti")
     small_hot = small.join(hot, key, "left_semi")
