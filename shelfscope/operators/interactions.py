@@ -31,16 +31,20 @@ def keep_frequent(df: DataFrame, key: str, min_count: int = MIN_SUPPORT) -> Data
     return df.join(frequent_keys(df, key, min_count).select(key), key, "left_semi")
 
 
-def support_filter(reviews: DataFrame, min_items: int = MIN_SUPPORT, min_users: int = MIN_SUPPORT) -> DataFrame:
-    """Interactions of frequent items, then of frequent users: one pass each.
+def support_passes(interactions: DataFrame, min_items: int = MIN_SUPPORT, min_users: int = MIN_SUPPORT) -> DataFrame:
+    """Keep interactions of frequent items, then of frequent users: one pass each.
 
     Not a fixed-point k-core: an item may end with fewer than ``min_items``
     rows after the user pass."""
-    interactions = review_interactions(reviews)
     by_item = keep_frequent(interactions, "item_id", min_items)
     return keep_frequent(by_item, "user_id", min_users)
 
 
+def support_filter(reviews: DataFrame, min_items: int = MIN_SUPPORT, min_users: int = MIN_SUPPORT) -> DataFrame:
+    """Typed reviews reduced to interactions, then :func:`support_passes`."""
+    return support_passes(review_interactions(reviews), min_items, min_users)
+
+
 def sampled(key: Column, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> Column:
     """True for keys in a seeded Bernoulli sample, decided by the key alone.
 

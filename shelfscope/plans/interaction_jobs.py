@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope.operators import cleaning, interactions
 from shelfscope.plans.recommendations import clean_review_table
 from shelfscope.sources import jsonl
-from shelfscope.sources.tables import REVIEW_RAW, read_table, write_parquet
+from shelfscope.sources.tables import REVIEW_RAW, fresh_output_path, read_table, write_parquet
 
 
 def _usable_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +77,15 @@ def support_filter_interactions(spark: SparkSession, review_paths: list[str], ou
     """Interactions of frequent items, then frequent users, from review JSON Lines.
 
     Reads the files (gzip allowed) with a declared schema, so no inference
-    pass scans them, writes the interactions as Parquet (replacing the
-    previous output) and returns what was written."""
+    pass scans them.  The usable interactions (four columns) are written as
+    Parquet once, because each support pass reads its input twice (to count
+    and to filter) and gzip JSON is neither splittable nor cheap to parse.
+    Writes the result as Parquet (replacing the previous output) and returns
+    what was written."""
     reviews = jsonl.scan_jsonl(spark, review_paths, jsonl.REVIEW_SCHEMA)
-    write_parquet(interactions.support_filter(reviews), output_path)
+    staged = fresh_output_path(spark, "interactions_staged")
+    write_parquet(cleaning.review_interactions(reviews), staged)
+    write_parquet(interactions.support_passes(spark.read.parquet(staged)), output_path)
     return spark.read.parquet(output_path)
 
 
