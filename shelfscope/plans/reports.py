@@ -175,3 +175,29 @@ UNION ALL
 SELECT 'meta' AS kind, category, count(*) AS rows, count(DISTINCT parent_asin) AS items
 FROM item_landed GROUP BY category
 """
+
+
+# Epoch values below this many milliseconds fall before March 1973, far older
+# than any review of the catalog; such values are almost surely in seconds.
+SECONDS_LIKE_BELOW_MS = 100_000_000_000
+
+
+def epoch_unit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: reviews with a time, those whose time looks like seconds, and their share.
+
+    Cleaning reads every time as milliseconds, so values written in seconds
+    land in 1970; this report sizes them before anyone relies on review times."""
+    reviews = read_table(spark, data_dir, REVIEW_RAW).filter(F.col("timestamp").isNotNull())
+    seconds_like = F.col("timestamp") < F.lit(SECONDS_LIKE_BELOW_MS)
+    return reviews.groupBy("category").agg(
+        F.count(F.lit(1)).alias("timed_reviews"),
+        F.count_if(seconds_like).alias("seconds_like"),
+    ).withColumn("share", F.col("seconds_like") / F.col("timed_reviews"))
+
+
+EPOCH_UNIT_REPORT_SQL = """
+SELECT category, count(*) AS timed_reviews,
+       count(*) FILTER (WHERE timestamp < 100000000000) AS seconds_like,
+       count(*) FILTER (WHERE timestamp < 100000000000) / count(*) AS share
+FROM review_raw WHERE timestamp IS NOT NULL GROUP BY category
+"""

@@ -21,6 +21,7 @@ SQL_CHECKS = [
     (reports.preview_rows, reports.PREVIEW_ROWS_SQL),
     (reports.duplicate_item_keys, reports.DUPLICATE_ITEM_KEYS_SQL),
     (reports.landing_partition_counts, reports.LANDING_PARTITION_COUNTS_SQL),
+    (reports.epoch_unit_report, reports.EPOCH_UNIT_REPORT_SQL),
     (text_jobs.strip_html_tags, text_jobs.STRIP_HTML_TAGS_SQL),
     (text_jobs.parse_verified_flag, text_jobs.PARSE_VERIFIED_FLAG_SQL),
     (text_jobs.strip_list_syntax, text_jobs.STRIP_LIST_SYNTAX_SQL),
