@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,14 +118,13 @@ def top_values(df: DataFrame, column: str, n: int = 10, count_name: str = "count
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
     top = counts.orderBy(F.col(count_name).desc(), F.col(column).asc_nulls_first()).limit(n)
     rank = F.row_number().over(
-        _single_window(F.col(count_name).desc(), F.col(column).asc_nulls_first())
+        ordered_window(F.col(count_name).desc(), F.col(column).asc_nulls_first())
     )
     return top.select(rank.cast("int").alias("rank"), column, count_name)
 
 
-def _single_window(*order: Column):
-    from pyspark.sql import Window
-
+def ordered_window(*order: Column):
+    """A window over all rows in one order; use it only on a few rows (after a limit)."""
     return Window.orderBy(*order)
 
 
@@ -172,7 +171,7 @@ def profile_table(
 def preview(df: DataFrame, columns, order_by, n: int = 5) -> DataFrame:
     """The first ``n`` rows under a total order, numbered from 1 (a repeatable preview)."""
     top = df.select(*columns).orderBy(*order_by).limit(n)
-    position = F.row_number().over(_single_window(*order_by)).cast("int")
+    position = F.row_number().over(ordered_window(*order_by)).cast("int")
     return top.select(position.alias("position"), *columns)
 
 

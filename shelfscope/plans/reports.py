@@ -95,7 +95,7 @@ def most_reviewed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     order = [F.col("reviews").desc(), F.col("parent_asin").asc()]
     top = per_item.orderBy(*order).limit(TOP_N)
-    rank = F.row_number().over(profiling._single_window(*order)).cast("int")
+    rank = F.row_number().over(profiling.ordered_window(*order)).cast("int")
     return top.select(
         rank.alias("rank"), "parent_asin", "reviews", (F.col("reviews") / total).alias("share"), "users"
     )
