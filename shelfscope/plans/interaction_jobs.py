@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators import cleaning, interactions
+from shelfscope.operators import cleaning, interactions, profiling
 from shelfscope.plans.recommendations import clean_review_table
 from shelfscope.sources import jsonl
 from shelfscope.sources.tables import REVIEW_RAW, fresh_output_path, read_table, write_parquet
@@ -41,7 +41,7 @@ GROUP BY user_id HAVING count(*) >= 5
 
 def distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct users with at least one clean review."""
-    return clean_review_table(spark, data_dir).select("user_id").distinct()
+    return profiling.distinct_values(clean_review_table(spark, data_dir), "user_id")
 
 
 # Clean-review keys in plain SQL: user and item set, rating a decimal number
