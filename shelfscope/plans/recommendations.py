@@ -78,21 +78,28 @@ def _materialized(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def item_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hashed TF-IDF item vectors (width 10,000), one per item row.
-
-    Writes one Spark ML sparse vector per item row as Parquet and returns
-    the long form ``parent_asin, bucket, tf, weight`` read back from it."""
-    weights, _ = item_weights(spark, data_dir)
+def write_item_vectors(spark: SparkSession, data_dir: str, path: str,
+                       num_features: int = DEFAULT_NUM_FEATURES) -> None:
+    """Write one row per item row: ``parent_asin``, its entries, and ``features``,
+    a Spark ML sparse vector of width ``num_features`` (replacing ``path``)."""
+    weights, _ = item_weights(spark, data_dir, num_features)
     entries = F.sort_array(
         F.collect_list(F.struct(F.col("bucket").alias("index"), "tf", F.col("weight").alias("value")))
     )
     per_doc = weights.groupBy("doc_id", "parent_asin").agg(entries.alias("entries"))
     out = per_doc.select(
-        "parent_asin", "entries", vectors.to_ml_vector(F.col("entries")).alias("features")
+        "parent_asin", "entries", vectors.to_ml_vector(F.col("entries"), num_features).alias("features")
     )
-    path = fresh_output_path(spark, "item_vectors")
     write_parquet(out, path)
+
+
+def item_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed TF-IDF item vectors (width 10,000), one per item row.
+
+    Writes one Spark ML sparse vector per item row as Parquet and returns
+    the long form ``parent_asin, bucket, tf, weight`` read back from it."""
+    path = fresh_output_path(spark, "item_vectors")
+    write_item_vectors(spark, data_dir, path)
     return (
         spark.read.parquet(path)
         .select("parent_asin", F.inline("entries"))

@@ -126,3 +126,17 @@ def test_pipeline_rerun_replaces_and_matches_exact_lists(spark, small_dir):
     assert first and set(first) <= set(exact)
     for user, recs in first.items():
         assert [e.item for e in recs] == [e.item for e in exact[user]]
+
+
+def test_written_ml_vectors_match_long_form(spark, small_dir):
+    from shelfscope.sources.tables import fresh_output_path
+
+    path = fresh_output_path(spark, "vectors_test")
+    recommendations.write_item_vectors(spark, small_dir, path)
+    rows = spark.read.parquet(path).collect()
+    assert rows
+    for r in rows:
+        v = r.features
+        assert v.size == 10000
+        assert list(v.indices) == [e["index"] for e in r.entries]
+        assert list(v.values) == pytest.approx([e["value"] for e in r.entries])
