@@ -188,11 +188,14 @@ def with_lsh_bucket(
     return vectors.join(projections, id_cols, "left").withColumn(out, bucket).drop("_projection")
 
 
-def unit_direction(spark, num_features: int = DEFAULT_NUM_FEATURES, seed: int = LSH_SEED, table: int = 0) -> DataFrame:
-    """The seeded random direction scaled to unit length, as ``(index, r)``."""
-    direction = random_direction(spark, num_features, seed, table)
-    length = direction.select(F.sqrt(F.sum(F.col("r") * F.col("r")))).scalar()
-    return direction.select("index", (F.col("r") / length).alias("r"))
+def unit_directions(spark, num_features: int = DEFAULT_NUM_FEATURES, seed: int = LSH_SEED, num_tables: int = 1) -> DataFrame:
+    """Seeded random unit directions, one per hash table, as ``(index, r0, r1, ...)``."""
+    out = spark.range(num_features).select(F.col("id").cast("int").alias("index"))
+    for t in range(num_tables):
+        raw = random_direction(spark, num_features, seed, t)
+        length = raw.select(F.sqrt(F.sum(F.col("r") * F.col("r")))).scalar()
+        out = out.join(raw.select("index", (F.col("r") / length).alias(f"r{t}")), "index")
+    return out
 
 
 def assemble_unit_hashed(
@@ -204,35 +207,38 @@ def assemble_unit_hashed(
     num_features: int = DEFAULT_NUM_FEATURES,
     seed: int = LSH_SEED,
     bucket_length: float = LSH_BUCKET_LENGTH,
-    table: int = 0,
-    out: str = "lsh_bucket",
+    num_tables: int = 1,
 ) -> DataFrame:
-    """Unit vectors with their random-projection bucket, in one aggregation.
+    """Unit vectors with their random-projection buckets, in one aggregation.
 
     Per id, one ``groupBy`` collects the entries and sums ``value^2`` and
-    ``value * r`` (``r`` from a broadcast of the bounded direction table), so
-    the length and the projection of the unit vector come with the vector
-    itself.  Zero vectors are dropped."""
-    direction = unit_direction(long_df.sparkSession, num_features, seed, table).withColumnRenamed("index", index_col)
+    ``value * r_t`` for every table ``t`` (the directions are a broadcast of a
+    table with exactly ``num_features`` rows), so the length and the
+    projections of the unit vector come with the vector itself.  Adds
+    ``lsh_buckets`` (one bucket per table) and ``lsh_bucket`` (table 0).
+    Zero vectors are dropped."""
+    directions = unit_directions(long_df.sparkSession, num_features, seed, num_tables).withColumnRenamed(
+        "index", index_col
+    )
     value = F.col(value_col).cast("double")
     entry = F.struct(
         (-F.col(order_col)).cast("double").alias("order"),
         F.col(index_col).cast("int").alias("index"),
         value.alias("value"),
     )
+    projections = [
+        F.sum(value * F.coalesce(F.col(f"r{t}"), F.lit(0.0))).alias(f"_p{t}") for t in range(num_tables)
+    ]
     grouped = (
-        long_df.join(F.broadcast(direction), index_col, "left")
+        long_df.join(F.broadcast(directions), index_col, "left")
         .groupBy(*id_cols)
-        .agg(
-            F.sort_array(F.collect_list(entry)).alias("entries"),
-            F.sum(value * value).alias("_square"),
-            F.sum(value * F.coalesce(F.col("r"), F.lit(0.0))).alias("_projection"),
-        )
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.sum(value * value).alias("_square"), *projections)
         .filter(F.col("_square") > 0)
     )
     length = F.sqrt(F.col("_square"))
-    return grouped.select(
-        *id_cols,
-        normalized(F.col("entries"), length).alias("entries"),
-        F.floor(F.col("_projection") / length / F.lit(float(bucket_length))).alias(out),
+    buckets = F.array(
+        *[F.floor(F.col(f"_p{t}") / length / F.lit(float(bucket_length))) for t in range(num_tables)]
     )
+    return grouped.select(
+        *id_cols, normalized(F.col("entries"), length).alias("entries"), buckets.alias("lsh_buckets")
+    ).withColumn("lsh_bucket", F.element_at("lsh_buckets", 1))

@@ -169,6 +169,7 @@ def unit_vector_tables(
     weights: DataFrame,
     profiles: DataFrame | None,
     num_features: int = DEFAULT_NUM_FEATURES,
+    num_tables: int = 1,
 ) -> tuple[DataFrame | None, DataFrame]:
     """Unit user and document vectors, with their hash bucket, written once.
 
@@ -179,14 +180,16 @@ def unit_vector_tables(
     folder because the similarity join reads it several times.  Users get a
     numeric ``user_key`` for the joins."""
     docs = _materialized(
-        vectors.assemble_unit_hashed(weights, ["doc_id", "parent_asin"], "bucket", "weight", "idf", num_features),
+        vectors.assemble_unit_hashed(
+            weights, ["doc_id", "parent_asin"], "bucket", "weight", "idf", num_features, num_tables=num_tables
+        ),
         "item_unit_vectors",
     )
     if profiles is None:
         return None, docs
     order = features.bounded_broadcast(weights.select("bucket", "idf").distinct(), num_features)
     user_vectors = vectors.assemble_unit_hashed(
-        profiles.join(order, "bucket"), ["user_id"], "bucket", "value", "idf", num_features
+        profiles.join(order, "bucket"), ["user_id"], "bucket", "value", "idf", num_features, num_tables=num_tables
     )
     users = _materialized(user_vectors.withColumn("user_key", F.monotonically_increasing_id()), "user_unit_vectors")
     return users, docs
@@ -196,17 +199,23 @@ class SimilarityInputs:
     """Unit-length user and document vectors of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, sample_users: bool = False,
-                 num_features: int = DEFAULT_NUM_FEATURES, with_profiles: bool = True) -> None:
+                 num_features: int = DEFAULT_NUM_FEATURES, with_profiles: bool = True,
+                 num_tables: int = 1) -> None:
         weights, _ = item_weights(spark, data_dir, num_features)
         self.weights = _materialized(weights, "item_weights")
         self.profiles = _profiles(spark, data_dir, self.weights, sample_users) if with_profiles else None
-        self.users, self.docs = unit_vector_tables(self.weights, self.profiles, num_features)
+        self.num_tables = num_tables
+        self.users, self.docs = unit_vector_tables(self.weights, self.profiles, num_features, num_tables)
 
     def exact_pairs(self) -> DataFrame:
         return similarity.nearest_per_item(similarity.similar_pairs(self.users, self.docs, user_key="user_key"))
 
     def hashed_pairs(self) -> DataFrame:
-        pairs = similarity.similar_pairs(self.users, self.docs, hash_key="lsh_bucket", user_key="user_key")
+        """Qualifying pairs among those whose buckets agree (in any table, with several)."""
+        if self.num_tables == 1:
+            pairs = similarity.similar_pairs(self.users, self.docs, hash_key="lsh_bucket", user_key="user_key")
+        else:
+            pairs = similarity.similar_pairs(self.users, self.docs, user_key="user_key", any_hash_keys="lsh_buckets")
         return similarity.nearest_per_item(pairs)
 
 

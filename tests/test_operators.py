@@ -230,3 +230,35 @@ def test_skew_aware_join_equals_plain_join(spark):
         got = sorted(map(tuple, skew_aware_join(big, small, "k", how, 0.05).collect()))
         want = sorted(map(tuple, big.join(small, "k", how).collect()))
         assert got == want
+
+
+def test_more_hash_tables_never_lower_recall(spark):
+    rng = random.Random(5)
+    rows = []
+    for u in range(40):
+        for b in rng.sample(range(15), 5):
+            rows.append((f"u{u}", b, rng.uniform(0.1, 2.0), 1.0 + b / 20))
+    drows = []
+    for d in range(40):
+        for b in rng.sample(range(15), 5):
+            drows.append((str(d), f"i{d}", b, rng.uniform(0.1, 2.0), 1.0 + b / 20))
+    users_long = spark.createDataFrame(rows, "user_id string, bucket int, value double, idf double")
+    docs_long = spark.createDataFrame(drows, "doc_id string, parent_asin string, bucket int, weight double, idf double")
+
+    def pairs(tables, array_form):
+        users = vectors.assemble_unit_hashed(users_long, ["user_id"], "bucket", "value", "idf", num_tables=tables)
+        docs = vectors.assemble_unit_hashed(docs_long, ["doc_id", "parent_asin"], "bucket", "weight", "idf", num_tables=tables)
+        if array_form:
+            found = similarity.similar_pairs(users, docs, any_hash_keys="lsh_buckets")
+        else:
+            found = similarity.similar_pairs(users, docs, hash_key="lsh_bucket")
+        return {(r.user_id, r.doc_id): r.distance for r in found.collect()}
+
+    exact_users = vectors.assemble_unit_hashed(users_long, ["user_id"], "bucket", "value", "idf")
+    exact_docs = vectors.assemble_unit_hashed(docs_long, ["doc_id", "parent_asin"], "bucket", "weight", "idf")
+    exact = {(r.user_id, r.doc_id): r.distance for r in similarity.similar_pairs(exact_users, exact_docs).collect()}
+    one = pairs(1, False)
+    assert one == pairs(1, True)
+    three = pairs(3, True)
+    assert set(one) <= set(three) <= set(exact)
+    assert all(three[k] == pytest.approx(exact[k]) for k in three)
