@@ -314,10 +314,10 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-PIPELINE_STAGES = ("clean_reviews", "clean_items", "item_vectors", "user_profiles", "recommendations")
+CHAIN_STAGES = ("clean_reviews", "clean_items", "item_vectors", "user_profiles", "recommendations")
 
 
-def recommendation_pipeline(
+def run_recommendation_chain(
     spark: SparkSession,
     data_dir: str,
     output_root: str,
@@ -330,7 +330,7 @@ def recommendation_pipeline(
     Stages, each written to ``output_root/<stage>`` (replacing what a
     previous run left there) and read back by the next: clean reviews, clean
     items, item vectors, user profiles, recommendations."""
-    paths = {stage: f"{output_root.rstrip('/')}/{stage}" for stage in PIPELINE_STAGES}
+    paths = {stage: f"{output_root.rstrip('/')}/{stage}" for stage in CHAIN_STAGES}
     write_parquet(clean_review_table(spark, data_dir), paths["clean_reviews"])
     write_parquet(clean_item_table(spark, data_dir), paths["clean_items"])
     weights, _ = item_weights(spark, data_dir, num_features, items=spark.read.parquet(paths["clean_items"]))
@@ -346,4 +346,4 @@ def recommendation_pipeline(
 
 def reviews_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain for a 20% user sample, in a fresh output folder."""
-    return recommendation_pipeline(spark, data_dir, fresh_output_path(spark, "pipeline"))
+    return run_recommendation_chain(spark, data_dir, fresh_output_path(spark, "recommendation_run"))

@@ -118,9 +118,9 @@ def test_hashed_recommendations_are_exact_pairs(spark, small_dir):
 def test_pipeline_rerun_replaces_and_matches_exact_lists(spark, small_dir):
     from shelfscope.sources.tables import fresh_output_path
 
-    root = fresh_output_path(spark, "pipeline_test")
-    first = {r.user_id: r.top_10_recommendations for r in recommendations.recommendation_pipeline(spark, small_dir, root).collect()}
-    second = {r.user_id: r.top_10_recommendations for r in recommendations.recommendation_pipeline(spark, small_dir, root).collect()}
+    root = fresh_output_path(spark, "recommendation_run_test")
+    first = {r.user_id: r.top_10_recommendations for r in recommendations.run_recommendation_chain(spark, small_dir, root).collect()}
+    second = {r.user_id: r.top_10_recommendations for r in recommendations.run_recommendation_chain(spark, small_dir, root).collect()}
     assert first == second
     exact = {r.user_id: r.top_10_recommendations for r in recommendations.recommend_exact_top10(spark, small_dir).collect()}
     assert first and set(first) <= set(exact)
