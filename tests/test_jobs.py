@@ -115,7 +115,7 @@ def test_hashed_recommendations_are_exact_pairs(spark, small_dir):
     assert len(hashed) >= 0.6 * len(exact)
 
 
-def test_pipeline_rerun_replaces_and_matches_exact_lists(spark, small_dir):
+def test_chain_rerun_replaces_and_matches_exact_lists(spark, small_dir):
     from shelfscope.sources.tables import fresh_output_path
 
     root = fresh_output_path(spark, "recommendation_run_test")
