@@ -114,3 +114,13 @@ def test_clean_stream_resumes_without_loss_or_repeats(spark):
     result = spark.read.parquet(out)
     assert result.count() == 30
     assert result.select("user_id").distinct().count() == 30
+
+
+def test_streamed_landing_keeps_unknown_fields(spark):
+    # made-up lines: one record carries a field the stream does not know
+    rows = [("review/A/p.jsonl", '{"user_id": "u", "rating": 5.0, "note": {"a": 1}}'), ("review/A/p.jsonl", "{bad")]
+    lines = spark.createDataFrame(rows, "file string, line string")
+    out = jobs.string_records_with_others(lines).collect()
+    assert len(out) == 1
+    assert out[0].user_id == "u" and out[0].rating == "5.0" and out[0].other_fields == {"note": '{"a":1}'}
+    assert out[0].kind == "review" and out[0].category == "A"
