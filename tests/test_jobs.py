@@ -140,3 +140,74 @@ def test_written_ml_vectors_match_long_form(spark, small_dir):
         assert v.size == 10000
         assert list(v.indices) == [e["index"] for e in r.entries]
         assert list(v.values) == pytest.approx([e["value"] for e in r.entries])
+
+
+_DECIMAL = __import__("re").compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+
+def _number(text):
+    if text is None:
+        return None
+    s = text.strip()
+    if _DECIMAL.fullmatch(s):
+        return float(s)
+    return float("nan") if s.lower() == "nan" else None
+
+
+def _float32(x):
+    import struct
+
+    if x is None:
+        return None
+    return "nan" if math.isnan(x) else struct.unpack("f", struct.pack("f", x))[0]
+
+
+def test_clean_reviews_match_plain_python(spark, small_dir):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    expected = Counter()
+    for r in spark.read.parquet(os.path.join(small_dir, "review_landed.parquet")).collect():
+        rating = _number(r.rating)
+        if r.user_id is None or r.parent_asin is None or rating is None or math.isnan(rating):
+            continue
+        votes = _number(r.helpful_vote)
+        votes = int(votes) if votes is not None and not math.isnan(votes) and abs(votes) < 2**31 else None
+        ms = _number(r.timestamp)
+        seconds = math.floor(ms / 1000) if ms is not None and not math.isnan(ms) else None
+        expected[(r.user_id, r.parent_asin, r.asin, _float32(rating), r.title or "", r.text or "", votes,
+                  r.verified_purchase in ("TRUE", "true", "True"), seconds, r.images, r.category)] += 1
+    got = Counter(
+        tuple(r)
+        for r in recommendations.clean_review_table(spark, small_dir)
+        .withColumn("timestamp", F.unix_timestamp("timestamp"))
+        .collect()
+    )
+    assert got == expected
+
+
+def test_clean_items_match_plain_python(spark, small_dir):
+    from collections import Counter
+
+    def strip(t):
+        return (t or "").translate(str.maketrans("", "", "[]'\""))
+
+    def rounded(x):
+        if x is None or math.isnan(x):
+            return None
+        v = math.floor(abs(x) + 0.5) * (1 if x >= 0 else -1)
+        return int(v) if -(2**31) <= v < 2**31 else None
+
+    expected = Counter()
+    for r in spark.read.parquet(os.path.join(small_dir, "item_landed.parquet")).collect():
+        if r.parent_asin is None:
+            continue
+        t, c, f, d = strip(r.title), strip(r.categories), strip(r.features)[:500], strip(r.description)[:1000]
+        expected[(r.parent_asin, _float32(_number(r.average_rating)), rounded(_number(r.rating_number)),
+                  _float32(_number(r.price)), r.store, t, c, f, d, " ".join([t, c, f, d]))] += 1
+    got = Counter(
+        tuple("nan" if isinstance(x, float) and math.isnan(x) else x for x in r)
+        for r in recommendations.clean_item_table(spark, small_dir).collect()
+    )
+    assert got == expected
