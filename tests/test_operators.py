@@ -262,3 +262,19 @@ def test_more_hash_tables_never_lower_recall(spark):
     three = pairs(3, True)
     assert set(one) <= set(three) <= set(exact)
     assert all(three[k] == pytest.approx(exact[k]) for k in three)
+
+
+def test_similarity_survives_repartitioning(spark):
+    rng = random.Random(11)
+    urows = [(f"u{u}", b, rng.uniform(0.1, 2.0), 1.0 + b / 10) for u in range(30) for b in rng.sample(range(12), 4)]
+    drows = [(str(d), f"i{d % 9}", b, rng.uniform(0.1, 2.0), 1.0 + b / 10) for d in range(25) for b in rng.sample(range(12), 4)]
+    users_long = spark.createDataFrame(urows, "user_id string, bucket int, value double, idf double")
+    docs_long = spark.createDataFrame(drows, "doc_id string, parent_asin string, bucket int, weight double, idf double")
+
+    def result(u_long, d_long):
+        users = vectors.assemble_unit_hashed(u_long, ["user_id"], "bucket", "value", "idf")
+        docs = vectors.assemble_unit_hashed(d_long, ["doc_id", "parent_asin"], "bucket", "weight", "idf")
+        ranked = similarity.top_k(similarity.nearest_per_item(similarity.similar_pairs(users, docs)))
+        return sorted((r.user_id, r.rank, r.item, round(r.distance, 9)) for r in ranked.collect())
+
+    assert result(users_long, docs_long) == result(users_long.repartition(5), docs_long.repartition(3))
