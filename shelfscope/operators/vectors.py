@@ -188,10 +188,12 @@ def with_lsh_bucket(
     return vectors.join(projections, id_cols, "left").withColumn(out, bucket).drop("_projection")
 
 
-def unit_directions(spark, num_features: int = DEFAULT_NUM_FEATURES, seed: int = LSH_SEED, num_tables: int = 1) -> DataFrame:
-    """Seeded random unit directions, one per hash table, as ``(index, r0, r1, ...)``."""
+def unit_directions(
+    spark, num_features: int = DEFAULT_NUM_FEATURES, seed: int = LSH_SEED, count: int = 1
+) -> DataFrame:
+    """``count`` seeded random unit directions as ``(index, r0, r1, ...)``."""
     out = spark.range(num_features).select(F.col("id").cast("int").alias("index"))
-    for t in range(num_tables):
+    for t in range(count):
         raw = random_direction(spark, num_features, seed, t)
         length = raw.select(F.sqrt(F.sum(F.col("r") * F.col("r")))).scalar()
         out = out.join(raw.select("index", (F.col("r") / length).alias(f"r{t}")), "index")
@@ -208,16 +210,21 @@ def assemble_unit_hashed(
     seed: int = LSH_SEED,
     bucket_length: float = LSH_BUCKET_LENGTH,
     num_tables: int = 1,
+    projections_per_table: int = 1,
 ) -> DataFrame:
     """Unit vectors with their random-projection buckets, in one aggregation.
 
     Per id, one ``groupBy`` collects the entries and sums ``value^2`` and
-    ``value * r_t`` for every table ``t`` (the directions are a broadcast of a
-    table with exactly ``num_features`` rows), so the length and the
-    projections of the unit vector come with the vector itself.  Adds
-    ``lsh_buckets`` (one bucket per table) and ``lsh_bucket`` (table 0).
-    Zero vectors are dropped."""
-    directions = unit_directions(long_df.sparkSession, num_features, seed, num_tables).withColumnRenamed(
+    ``value * r`` for every direction ``r`` (a broadcast of a table with
+    exactly ``num_features`` rows), so the length and the projections of the
+    unit vector come with the vector itself.  A table's bucket is
+    ``floor(v . r / bucket_length)`` for one projection, or the array of
+    ``projections_per_table`` such values (pairs then collide only when all
+    agree, which cuts candidates roughly ``2^k``-fold for unit vectors).
+    Adds ``lsh_buckets`` (one per table) and ``lsh_bucket`` (table 0).  Zero
+    vectors are dropped."""
+    count = num_tables * projections_per_table
+    directions = unit_directions(long_df.sparkSession, num_features, seed, count).withColumnRenamed(
         "index", index_col
     )
     value = F.col(value_col).cast("double")
@@ -226,9 +233,7 @@ def assemble_unit_hashed(
         F.col(index_col).cast("int").alias("index"),
         value.alias("value"),
     )
-    projections = [
-        F.sum(value * F.coalesce(F.col(f"r{t}"), F.lit(0.0))).alias(f"_p{t}") for t in range(num_tables)
-    ]
+    projections = [F.sum(value * F.coalesce(F.col(f"r{i}"), F.lit(0.0))).alias(f"_p{i}") for i in range(count)]
     grouped = (
         long_df.join(F.broadcast(directions), index_col, "left")
         .groupBy(*id_cols)
@@ -236,9 +241,17 @@ def assemble_unit_hashed(
         .filter(F.col("_square") > 0)
     )
     length = F.sqrt(F.col("_square"))
-    buckets = F.array(
-        *[F.floor(F.col(f"_p{t}") / length / F.lit(float(bucket_length))) for t in range(num_tables)]
-    )
+
+    def floor_of(i: int) -> Column:
+        return F.floor(F.col(f"_p{i}") / length / F.lit(float(bucket_length)))
+
+    if projections_per_table == 1:
+        per_table = [floor_of(t) for t in range(num_tables)]
+    else:
+        per_table = [
+            F.array(*[floor_of(t * projections_per_table + j) for j in range(projections_per_table)])
+            for t in range(num_tables)
+        ]
     return grouped.select(
-        *id_cols, normalized(F.col("entries"), length).alias("entries"), buckets.alias("lsh_buckets")
+        *id_cols, normalized(F.col("entries"), length).alias("entries"), F.array(*per_table).alias("lsh_buckets")
     ).withColumn("lsh_bucket", F.element_at("lsh_buckets", 1))

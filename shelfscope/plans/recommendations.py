@@ -170,6 +170,7 @@ def unit_vector_tables(
     profiles: DataFrame | None,
     num_features: int = DEFAULT_NUM_FEATURES,
     num_tables: int = 1,
+    projections_per_table: int = 1,
 ) -> tuple[DataFrame | None, DataFrame]:
     """Unit user and document vectors, with their hash bucket, written once.
 
@@ -181,7 +182,8 @@ def unit_vector_tables(
     numeric ``user_key`` for the joins."""
     docs = _materialized(
         vectors.assemble_unit_hashed(
-            weights, ["doc_id", "parent_asin"], "bucket", "weight", "idf", num_features, num_tables=num_tables
+            weights, ["doc_id", "parent_asin"], "bucket", "weight", "idf", num_features,
+            num_tables=num_tables, projections_per_table=projections_per_table,
         ),
         "item_unit_vectors",
     )
@@ -189,7 +191,8 @@ def unit_vector_tables(
         return None, docs
     order = features.bounded_broadcast(weights.select("bucket", "idf").distinct(), num_features)
     user_vectors = vectors.assemble_unit_hashed(
-        profiles.join(order, "bucket"), ["user_id"], "bucket", "value", "idf", num_features, num_tables=num_tables
+        profiles.join(order, "bucket"), ["user_id"], "bucket", "value", "idf", num_features,
+        num_tables=num_tables, projections_per_table=projections_per_table,
     )
     users = _materialized(user_vectors.withColumn("user_key", F.monotonically_increasing_id()), "user_unit_vectors")
     return users, docs
@@ -200,12 +203,14 @@ class SimilarityInputs:
 
     def __init__(self, spark: SparkSession, data_dir: str, sample_users: bool = False,
                  num_features: int = DEFAULT_NUM_FEATURES, with_profiles: bool = True,
-                 num_tables: int = 1) -> None:
+                 num_tables: int = 1, projections_per_table: int = 1) -> None:
         weights, _ = item_weights(spark, data_dir, num_features)
         self.weights = _materialized(weights, "item_weights")
         self.profiles = _profiles(spark, data_dir, self.weights, sample_users) if with_profiles else None
         self.num_tables = num_tables
-        self.users, self.docs = unit_vector_tables(self.weights, self.profiles, num_features, num_tables)
+        self.users, self.docs = unit_vector_tables(
+            self.weights, self.profiles, num_features, num_tables, projections_per_table
+        )
 
     def exact_pairs(self) -> DataFrame:
         return similarity.nearest_per_item(similarity.similar_pairs(self.users, self.docs, user_key="user_key"))

@@ -278,3 +278,19 @@ def test_similarity_survives_repartitioning(spark):
         return sorted((r.user_id, r.rank, r.item, round(r.distance, 9)) for r in ranked.collect())
 
     assert result(users_long, docs_long) == result(users_long.repartition(5), docs_long.repartition(3))
+
+
+def test_and_amplified_buckets_keep_only_exact_pairs(spark):
+    rng = random.Random(7)
+    urows = [(f"u{u}", b, rng.uniform(0.1, 2.0), 1.0) for u in range(40) for b in rng.sample(range(10), 4)]
+    drows = [(str(d), f"i{d}", b, rng.uniform(0.1, 2.0), 1.0) for d in range(40) for b in rng.sample(range(10), 4)]
+    users_long = spark.createDataFrame(urows, "user_id string, bucket int, value double, idf double")
+    docs_long = spark.createDataFrame(drows, "doc_id string, parent_asin string, bucket int, weight double, idf double")
+    users = vectors.assemble_unit_hashed(users_long, ["user_id"], "bucket", "value", "idf", projections_per_table=3)
+    docs = vectors.assemble_unit_hashed(docs_long, ["doc_id", "parent_asin"], "bucket", "weight", "idf", projections_per_table=3)
+    exact = {(r.user_id, r.doc_id): r.distance for r in similarity.similar_pairs(users, docs).collect()}
+    single = {(r.user_id, r.doc_id) for r in similarity.similar_pairs(users, docs, hash_key="lsh_bucket").collect()}
+    union = {(r.user_id, r.doc_id) for r in similarity.similar_pairs(users, docs, any_hash_keys="lsh_buckets").collect()}
+    assert single == union and single <= set(exact)
+    bucket_of = {r.user_id: r.lsh_bucket for r in users.collect()}
+    assert all(len(b) == 3 for b in bucket_of.values())
