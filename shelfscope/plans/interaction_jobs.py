@@ -67,6 +67,24 @@ def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return interactions.sample_keys(clean_review_table(spark, data_dir), "user_id")
 
 
+_TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+_DECIMAL = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+# Every clean review of a sampled user: rating as a float, time as whole
+# seconds from epoch milliseconds (make_timestamp takes epoch microseconds).
+REVIEWS_OF_SAMPLED_USERS_SQL = f"""
+SELECT user_id, parent_asin,
+  CAST({_TRIM.format(c="rating")} AS FLOAT) AS rating,
+  CASE WHEN regexp_matches({_TRIM.format(c="timestamp")}, {_DECIMAL})
+       THEN make_timestamp(CAST(floor(CAST({_TRIM.format(c="timestamp")} AS DOUBLE) / 1000) AS BIGINT) * 1000000)
+  END AS timestamp
+FROM review_landed
+WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL
+  AND regexp_matches({_TRIM.format(c="rating")}, {_DECIMAL})
+  AND ('0x' || substr(md5('42:' || user_id), 1, 8))::UBIGINT < 858993459
+"""
+
+
 def reviews_of_sampled_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean review of the sampled users."""
     sampled = interactions.sample_by_entity(clean_review_table(spark, data_dir), "user_id")

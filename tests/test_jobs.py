@@ -31,6 +31,7 @@ SQL_CHECKS = [
     (interaction_jobs.frequent_users, interaction_jobs.FREQUENT_USERS_SQL),
     (interaction_jobs.distinct_reviewers, interaction_jobs.DISTINCT_REVIEWERS_SQL),
     (interaction_jobs.sample_users, interaction_jobs.SAMPLE_USERS_SQL),
+    (interaction_jobs.reviews_of_sampled_users, interaction_jobs.REVIEWS_OF_SAMPLED_USERS_SQL),
     (text_jobs.parse_lenient_float, text_jobs.PARSE_LENIENT_FLOAT_SQL),
     (text_jobs.parse_lenient_int, text_jobs.PARSE_LENIENT_INT_SQL),
 ]
