@@ -41,6 +41,50 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+_TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+_DECIMAL = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _sql_number(column: str, sql_type: str) -> str:
+    """A decimal text after stripping white space, 'nan' in any case as NaN, else NULL."""
+    t = _TRIM.format(c=column)
+    return (f"CASE WHEN regexp_matches({t}, {_DECIMAL}) THEN CAST({t} AS {sql_type}) "
+            f"WHEN lower({t}) = 'nan' THEN CAST('nan' AS {sql_type}) END")
+
+
+CLEAN_REVIEWS_SQL = f"""
+WITH t AS (
+  SELECT *, {_sql_number("rating", "FLOAT")} AS r, {_sql_number("helpful_vote", "DOUBLE")} AS hv,
+         {_sql_number("timestamp", "DOUBLE")} AS ms
+  FROM review_landed)
+SELECT user_id, parent_asin, asin, r AS rating, coalesce(title, '') AS title, coalesce(text, '') AS text,
+  CASE WHEN NOT isnan(hv) AND trunc(hv) BETWEEN -2147483648 AND 2147483647 THEN CAST(trunc(hv) AS INTEGER) END
+    AS helpful_vote,
+  coalesce(verified_purchase IN ('TRUE', 'true', 'True'), false) AS verified_purchase,
+  CASE WHEN NOT isnan(ms) THEN make_timestamp(CAST(floor(ms / 1000) AS BIGINT) * 1000000) END AS timestamp,
+  images, category
+FROM t WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL AND r IS NOT NULL AND NOT isnan(r)
+"""
+
+_STRIP = "translate(coalesce({c}, ''), '[]''\"', '')"
+
+CLEAN_ITEMS_SQL = f"""
+WITH t AS (
+  SELECT parent_asin, {_sql_number("average_rating", "FLOAT")} AS average_rating,
+    {_sql_number("rating_number", "DOUBLE")} AS n, {_sql_number("price", "FLOAT")} AS price, store,
+    {_STRIP.format(c="title")} AS clean_title, {_STRIP.format(c="categories")} AS clean_categories,
+    left({_STRIP.format(c="features")}, 500) AS clean_features,
+    left({_STRIP.format(c="description")}, 1000) AS clean_description
+  FROM item_landed WHERE parent_asin IS NOT NULL)
+SELECT parent_asin, average_rating,
+  CASE WHEN NOT isnan(n) AND sign(n) * floor(abs(n) + 0.5) BETWEEN -2147483648 AND 2147483647
+       THEN CAST(sign(n) * floor(abs(n) + 0.5) AS INTEGER) END AS rating_number,
+  price, store, clean_title, clean_categories, clean_features, clean_description,
+  concat_ws(' ', clean_title, clean_categories, clean_features, clean_description) AS combined_text
+FROM t
+"""
+
+
 def clean_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-column item table, written as Parquet (replacing the previous output)."""
     path = fresh_output_path(spark, "clean_items")

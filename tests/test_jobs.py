@@ -24,6 +24,8 @@ SQL_CHECKS = [
     (reports.epoch_unit_report, reports.EPOCH_UNIT_REPORT_SQL),
     (text_jobs.strip_html_tags, text_jobs.STRIP_HTML_TAGS_SQL),
     (text_jobs.parse_verified_flag, text_jobs.PARSE_VERIFIED_FLAG_SQL),
+    (text_jobs.clean_reviews, text_jobs.CLEAN_REVIEWS_SQL),
+    (text_jobs.clean_items, text_jobs.CLEAN_ITEMS_SQL),
     (text_jobs.strip_list_syntax, text_jobs.STRIP_LIST_SYNTAX_SQL),
     (text_jobs.truncate_item_text, text_jobs.TRUNCATE_ITEM_TEXT_SQL),
     (text_jobs.drop_incomplete_reviews, text_jobs.DROP_INCOMPLETE_REVIEWS_SQL),
