@@ -134,6 +134,20 @@ def keep_alphanumeric(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Unicode White_Space as an explicit class (the SQL engine's \s is ASCII only).
+UNICODE_SPACE_CLASS = r"\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+KEEP_ALPHANUMERIC_SQL = (
+    "SELECT DISTINCT title, regexp_replace(title, '[^a-z0-9" + UNICODE_SPACE_CLASS + "]', ' ', 'g') AS kept "
+    "FROM item_raw WHERE title IS NOT NULL"
+)
+
+COLLAPSE_WHITESPACE_SQL = (
+    "SELECT DISTINCT text, trim(regexp_replace(text, '[" + UNICODE_SPACE_CLASS + "]+', ' ', 'g')) AS collapsed "
+    "FROM review_raw WHERE text IS NOT NULL"
+)
+
+
 def collapse_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct review text with white-space runs collapsed and ends trimmed."""
     return _distinct(spark, data_dir, REVIEW_RAW, "text", keep_null=False).withColumn(
@@ -241,6 +255,16 @@ def review_time_from_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REVIEW_TIME_FROM_EPOCH_SQL = f"""
+WITH t AS (SELECT DISTINCT timestamp AS ts_text FROM review_landed),
+n AS (SELECT ts_text, {_sql_number("ts_text", "DOUBLE")} AS ms FROM t)
+SELECT ts_text,
+  CASE WHEN NOT isnan(ms) THEN CAST(floor(ms / 1000) AS BIGINT) END AS epoch_seconds,
+  CASE WHEN NOT isnan(ms) THEN make_timestamp(CAST(floor(ms / 1000) AS BIGINT) * 1000000) END AS review_time
+FROM n
+"""
+
+
 def strip_list_syntax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct landed category list text without brackets and quotes."""
     return _distinct(spark, data_dir, ITEM_LANDED, "categories", "categories_text").withColumn(

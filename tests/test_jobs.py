@@ -7,7 +7,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from shelfscope.plans import interaction_jobs, recommendations, reports, text_jobs
+from shelfscope.plans import ingest_jobs, interaction_jobs, recommendations, reports, text_jobs
 from shelfscope.sources.tables import SOURCE_TABLES
 
 SQL_CHECKS = [
@@ -26,6 +26,10 @@ SQL_CHECKS = [
     (text_jobs.parse_verified_flag, text_jobs.PARSE_VERIFIED_FLAG_SQL),
     (text_jobs.clean_reviews, text_jobs.CLEAN_REVIEWS_SQL),
     (text_jobs.clean_items, text_jobs.CLEAN_ITEMS_SQL),
+    (text_jobs.review_time_from_epoch, text_jobs.REVIEW_TIME_FROM_EPOCH_SQL),
+    (text_jobs.keep_alphanumeric, text_jobs.KEEP_ALPHANUMERIC_SQL),
+    (text_jobs.collapse_whitespace, text_jobs.COLLAPSE_WHITESPACE_SQL),
+    (ingest_jobs.reconcile_jsonl_counts, ingest_jobs.RECONCILE_JSONL_COUNTS_SQL),
     (text_jobs.strip_list_syntax, text_jobs.STRIP_LIST_SYNTAX_SQL),
     (text_jobs.truncate_item_text, text_jobs.TRUNCATE_ITEM_TEXT_SQL),
     (text_jobs.drop_incomplete_reviews, text_jobs.DROP_INCOMPLETE_REVIEWS_SQL),
