@@ -201,3 +201,29 @@ SELECT category, count(*) AS timed_reviews,
        count(*) FILTER (WHERE timestamp < 100000000000) / count(*) AS share
 FROM review_raw WHERE timestamp IS NOT NULL GROUP BY category
 """
+
+
+# The item table's columns in table order, for the plain-SQL statements below.
+ITEM_RAW_COLUMNS = (
+    "parent_asin", "main_category", "title", "average_rating", "rating_number", "features", "description",
+    "price", "images", "videos", "store", "categories", "details", "brand", "bought_together", "category",
+)
+
+NULL_PROFILE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, "
+    f"100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) AS null_pct FROM item_raw"
+    for i, c in enumerate(ITEM_RAW_COLUMNS)
+)
+
+PROFILE_ITEM_TABLE_SQL = f"""
+WITH top AS (
+  SELECT main_category, count(*) AS count FROM item_raw GROUP BY main_category
+  ORDER BY count DESC, main_category ASC NULLS FIRST LIMIT 10)
+SELECT count(*) AS total_records, CAST({len(ITEM_RAW_COLUMNS)} AS INTEGER) AS column_count,
+  (1 - count(brand) / count(*)) * 100 AS brand_missing_pct,
+  (1 - count(title) / count(*)) * 100 AS title_missing_pct,
+  (1 - count(description) / count(*)) * 100 AS description_missing_pct,
+  (SELECT list({{'main_category': main_category, 'count': count}} ORDER BY count DESC, main_category ASC NULLS FIRST)
+   FROM top) AS top_main_categories
+FROM item_raw
+"""

@@ -30,6 +30,9 @@ SQL_CHECKS = [
     (text_jobs.keep_alphanumeric, text_jobs.KEEP_ALPHANUMERIC_SQL),
     (text_jobs.collapse_whitespace, text_jobs.COLLAPSE_WHITESPACE_SQL),
     (ingest_jobs.reconcile_jsonl_counts, ingest_jobs.RECONCILE_JSONL_COUNTS_SQL),
+    (ingest_jobs.malformed_line_report, ingest_jobs.MALFORMED_LINE_REPORT_SQL),
+    (reports.null_profile_report, reports.NULL_PROFILE_REPORT_SQL),
+    (reports.profile_item_table, reports.PROFILE_ITEM_TABLE_SQL),
     (text_jobs.strip_list_syntax, text_jobs.STRIP_LIST_SYNTAX_SQL),
     (text_jobs.truncate_item_text, text_jobs.TRUNCATE_ITEM_TEXT_SQL),
     (text_jobs.drop_incomplete_reviews, text_jobs.DROP_INCOMPLETE_REVIEWS_SQL),
