@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import bpe, decontamination, quality, secrets, token_store
+from shelfscope.llm import bpe, decontamination, language_id, language_model, quality, secrets, token_store
 from shelfscope.sources import tables
 
 
@@ -61,3 +61,13 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by repetition and by the lines it shares with others of its source."""
     return quality.judge_documents(tables.read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a word model from nine tenths of the documents and score all of them."""
+    return language_model.score_documents(tables.read_table(spark, data_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn languages from four fifths of the documents and name every document's."""
+    return language_id.identify_languages(tables.read_table(spark, data_dir, "documents"))
