@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import bpe, decontamination, language_id, language_model, quality, secrets, token_store
+from shelfscope.llm import bpe, decontamination, language_id, language_model, near_duplicates, quality, secrets, token_store
 from shelfscope.sources import tables
 
 
@@ -71,3 +71,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from four fifths of the documents and name every document's."""
     return language_id.identify_languages(tables.read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the class of its near-duplicates, named by the smallest id in it."""
+    return near_duplicates.duplicate_classes(tables.read_table(spark, data_dir, "documents"))
