@@ -128,6 +128,15 @@ def flat_text(column: pa.Array) -> FlatText:
     return FlatText(flat[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def lower_strings(flat: FlatText, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The given spans, A-Z as a-z, as an Arrow string array."""
+    lengths = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    data = flat.data[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])]
+    data = data + np.uint8(32) * ((data >= 65) & (data <= 90))
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data.astype(np.uint8)))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches into pieces that hold about ``size`` bytes of ``column``, one row at least."""
     for batch in batches:

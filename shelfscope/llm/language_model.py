@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.flat_text import SPACED_WORDS, FlatText, flat_text, mix, slices, window_hashes
+from shelfscope.llm.flat_text import SPACED_WORDS, FlatText, flat_text, lower_strings, mix, slices, window_hashes
 from shelfscope.sources import tables
 
 # Every document whose id's crc32 has this remainder is held out of the counts.
@@ -96,15 +96,6 @@ def tokens(column: pa.Array) -> tuple[FlatText, np.ndarray, np.ndarray, np.ndarr
     return flat, starts, ends, flat.hashes(starts, ends, lower=True), flat.per_text(starts)
 
 
-def _string_array(flat: FlatText, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The given spans, A-Z as a-z, as an Arrow string array."""
-    lengths = ends - starts
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    data = flat.data[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])]
-    data = data + np.uint8(32) * ((data >= 65) & (data <= 90))
-    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data.astype(np.uint8)))
-
-
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` and ``n``: how often each lower-case word occurs; the empty word counts the texts."""
 
@@ -114,7 +105,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
             flat, starts, ends, hashes, _ = tokens(batch.column("text"))
             n_texts += len(flat)
             _, first, n = np.unique(hashes, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([_string_array(flat, starts[first], ends[first]), pa.array(n)], names=["word", "n"])
+            yield pa.RecordBatch.from_arrays([lower_strings(flat, starts[first], ends[first]), pa.array(n)], names=["word", "n"])
         if n_texts:
             yield pa.RecordBatch.from_arrays([pa.array([""]), pa.array([n_texts])], names=["word", "n"])
 
@@ -268,7 +259,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Recor
         frequent = _member(model.words, distinct)
         count = np.zeros(len(distinct), dtype=np.int64)
         count[frequent] = model.word_counts[np.searchsorted(model.words, distinct[frequent])]
-        alone = model.word_scores(_string_array(flat, starts[first], ends[first]), distinct)
+        alone = model.word_scores(lower_strings(flat, starts[first], ends[first]), distinct)
         probability = alone[number]
         common = _member(model.context, distinct)[number]
         pair = np.flatnonzero(common & np.concatenate([[False], common[:-1]]))

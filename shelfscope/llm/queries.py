@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import bpe, decontamination, language_id, language_model, near_duplicates, quality, secrets, token_store
+from shelfscope.llm import bpe, decontamination, language_id, language_model, near_duplicates, quality, secrets, token_store, toxicity
 from shelfscope.sources import tables
 
 
@@ -76,3 +76,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the class of its near-duplicates, named by the smallest id in it."""
     return near_duplicates.duplicate_classes(tables.read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labelled documents of four fifths of all ids and score every document."""
+    return toxicity.score_toxicity(tables.read_table(spark, data_dir, "documents"), tables.read_table(spark, data_dir, "labels"))
