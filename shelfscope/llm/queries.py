@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import bpe, decontamination, language_id, language_model, near_duplicates, quality, secrets, token_store, toxicity
+from shelfscope.llm import bpe, decontamination, html_text, language_id, language_model, near_duplicates, quality, secrets, token_store, toxicity
 from shelfscope.sources import tables
 
 
@@ -81,3 +81,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents of four fifths of all ids and score every document."""
     return toxicity.score_toxicity(tables.read_table(spark, data_dir, "documents"), tables.read_table(spark, data_dir, "labels"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return html_text.extract_text(tables.read_table(spark, data_dir, "pages"))
