@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.flat_text import PLAIN_WORDS, flat_text, lower_strings, mix, slices, window_hashes
 from shelfscope.llm.language_model import held_out
+from shelfscope.sources import tables
 
 # Every document whose id's crc32 is divisible by this is held out of the training.
 HOLD_OUT = 5
@@ -31,9 +32,10 @@ ORDINARY_BYTES = 24_000
 TOXIC_SHARE = 0.03
 TOXIC_RATIO = 5
 TOXIC_WORDS = 1_000
-# Savings in bytes whose words are counted, and labelled documents that the counts are calibrated on.
+# Savings in bytes whose words are counted.
 MARGINS = tuple(range(1, 10))
-CALIBRATION_DOCUMENTS = 20_000
+# Labelled documents, the first by a hash of their id, that everything is learned from.
+LABELLED_DOCUMENTS = 20_000
 
 _SLICE_BYTES = 8 << 20
 _RUN_WORDS = 10
@@ -160,7 +162,7 @@ def _ordinary_dictionary(texts: DataFrame) -> bytes:
 
 
 def learn_toxicity(labelled: DataFrame) -> CompressionModel:
-    """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1) of all rows."""
+    """Learn from ``text`` and ``toxic`` (0 or 1) of all rows; the driver gets eleven numbers for each."""
     ordinary = _ordinary_dictionary(labelled.where(F.col("toxic") == 0))
     model = CompressionModel(ordinary, b"".join(b" " + word for word in _toxic_words(labelled)))
     shared = labelled.sparkSession.sparkContext.broadcast(model)
@@ -171,9 +173,7 @@ def learn_toxicity(labelled: DataFrame) -> CompressionModel:
             values = pa.ListArray.from_arrays(np.arange(0, evidence.size + 1, evidence.shape[1], dtype=np.int32), pa.array(evidence.reshape(-1)))
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), values], names=["toxic", "evidence"])
 
-    chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_DOCUMENTS)
-    sample = labelled.join(chosen, "doc_id", "left_semi").select("text", F.col("toxic").cast("int"))
-    rows = sample.mapInArrow(weigh, "toxic int, evidence array<double>").toArrow()
+    rows = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(weigh, "toxic int, evidence array<double>").toArrow()
     x = np.array(rows.column("evidence").to_pylist()).reshape(-1, len(model.weights))
     model.weights = logistic_weights(x, rows.column("toxic").to_numpy())
     return model
@@ -182,12 +182,15 @@ def learn_toxicity(labelled: DataFrame) -> CompressionModel:
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per row of ``docs`` ``held_out``, ``score`` (0 to 1) and ``predicted``.
 
-    Learns from the labelled documents that are not held out; rows whose label or
+    Learns from at most ``LABELLED_DOCUMENTS`` labelled documents that are not held out; rows whose label or
     text is NULL teach nothing.  NULL and empty texts get the score of a text
     without words.  With nothing to learn from, every score is 0.5."""
     docs = docs.select("doc_id", held_out("doc_id", HOLD_OUT).alias("held_out"), "text")
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    labelled = docs.where(~F.col("held_out") & F.col("text").isNotNull()).join(known, "doc_id")
+    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out("doc_id", HOLD_OUT)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_DOCUMENTS)
+    path = tables.fresh_output_path(docs.sparkSession, "labelled-documents")
+    tables.write_parquet(docs.where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id").select("text", "toxic"), path)
+    labelled = tables.read_parquet(docs.sparkSession, path)
     model = docs.sparkSession.sparkContext.broadcast(learn_toxicity(labelled))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
