@@ -35,7 +35,8 @@ CONTEXT_WORDS = 5_000
 _SEGMENT_BYTES = 1 << 16
 _PROBES = 3
 _BITS_PER_ENTRY = 8
-_TOKENS_AT_ONCE = 1 << 21
+_COUNTED_BYTES = 8 << 20
+_SCORED_BYTES = 4 << 20
 _U64 = np.uint64
 _PAIR, _LETTERS, _CONTEXT = (_U64(x) for x in (0x51ED270B, 0x2545F491, 0x9E6C63D0))
 _BLANKS = 5  # stand before a word's first letter; also the longest context of a letter
@@ -101,7 +102,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_texts = 0
-        for batch in slices(batches, "text", 16 * _TOKENS_AT_ONCE // 4):
+        for batch in slices(batches, "text", _COUNTED_BYTES):
             flat, starts, ends, hashes, _ = tokens(batch.column("text"))
             n_texts += len(flat)
             _, first, n = np.unique(hashes, return_index=True, return_counts=True)
@@ -165,7 +166,7 @@ def pair_counts(texts: DataFrame, context) -> DataFrame:
     """``key`` and ``n`` of each pair of neighbouring words that are both in the sorted array ``context.value``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 16 * _TOKENS_AT_ONCE // 4):
+        for batch in slices(batches, "text", _COUNTED_BYTES):
             _, _, _, hashes, edges = tokens(batch.column("text"))
             common = _member(context.value, hashes)
             keys = _pairs(hashes, edges)
@@ -253,7 +254,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Recor
     end = flat_text(pa.array([""])).hashes(np.array([0]), np.array([0]))
     end_count = model.word_counts[np.searchsorted(model.words, end)] if _member(model.words, end)[0] else np.zeros(1)
     end_score = np.log10(max(float(end_count[0]) / max(model.n, 1) * (1 - model.unknown), 1e-300))
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", _SCORED_BYTES):
         flat, starts, ends, hashes, edges = tokens(batch.column("text"))
         distinct, first, number = np.unique(hashes, return_index=True, return_inverse=True)
         frequent = _member(model.words, distinct)
@@ -265,7 +266,8 @@ def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Recor
         pair = np.flatnonzero(common & np.concatenate([[False], common[:-1]]))
         keys = _pairs(hashes, edges)[pair]
         pair, keys = pair[keys != 0], keys[keys != 0]
-        after = model.counts.counts(keys) / np.maximum(count[number[pair - 1]], 1) * (1 - model.unknown)
+        kinds, kind = np.unique(keys, return_inverse=True)
+        after = model.counts.counts(kinds)[kind] / np.maximum(count[number[pair - 1]], 1) * (1 - model.unknown)
         probability[pair] = 0.5 * probability[pair] + 0.5 * after
         owner = np.repeat(np.arange(len(flat)), np.diff(edges))
         summed = lambda values: np.bincount(owner, weights=values, minlength=len(flat))
