@@ -36,7 +36,7 @@ _SEGMENT_BYTES = 1 << 16
 _PROBES = 3
 _BITS_PER_ENTRY = 8
 _COUNTED_BYTES = 8 << 20
-_SCORED_BYTES = 4 << 20
+_SCORED_BYTES = 8 << 20
 _U64 = np.uint64
 _PAIR, _LETTERS, _CONTEXT = (_U64(x) for x in (0x51ED270B, 0x2545F491, 0x9E6C63D0))
 _BLANKS = 5  # stand before a word's first letter; also the longest context of a letter
@@ -76,7 +76,11 @@ class CountFilter:
         return np.packbits(bits, bitorder="little")
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """About each n-gram's count; 0 for unseen ones."""
+        """About each n-gram's count; 0 for unseen ones.  Repeated n-grams are looked up once."""
+        kinds, kind = np.unique(keys, return_inverse=True)
+        return self._distinct_counts(kinds)[kind]
+
+    def _distinct_counts(self, keys: np.ndarray) -> np.ndarray:
         found = np.zeros(len(keys))
         live, segment = np.arange(len(keys)), self.segment(keys, len(self.segments))
         for level, middle in enumerate(_MIDDLE):
@@ -266,8 +270,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Recor
         pair = np.flatnonzero(common & np.concatenate([[False], common[:-1]]))
         keys = _pairs(hashes, edges)[pair]
         pair, keys = pair[keys != 0], keys[keys != 0]
-        kinds, kind = np.unique(keys, return_inverse=True)
-        after = model.counts.counts(kinds)[kind] / np.maximum(count[number[pair - 1]], 1) * (1 - model.unknown)
+        after = model.counts.counts(keys) / np.maximum(count[number[pair - 1]], 1) * (1 - model.unknown)
         probability[pair] = 0.5 * probability[pair] + 0.5 * after
         owner = np.repeat(np.arange(len(flat)), np.diff(edges))
         summed = lambda values: np.bincount(owner, weights=values, minlength=len(flat))
