@@ -20,9 +20,9 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # The only spellings of a verified purchase flag that count as true.
 TRUE_SPELLINGS = ("TRUE", "true", "True")
 
-# Epoch values beyond this many milliseconds (about year 287,000) are treated
-# as unreadable rather than overflowing the timestamp type.
-_MAX_EPOCH_MS = 9.0e15
+# The first whole seconds that a 64-bit integer, and a timestamp in microseconds, cannot hold.
+_SECONDS_END = 2.0**63
+_TIMESTAMP_END = 2**63 // 10**6
 
 
 def _number_text(col: Column) -> Column:
@@ -76,10 +76,12 @@ def parse_flag(col: Column, truthy: tuple[str, ...] = TRUE_SPELLINGS) -> Column:
 
 
 def epoch_ms_seconds(col: Column) -> Column:
-    """Epoch-millisecond text to whole epoch seconds, ``floor(ms / 1000)``."""
+    """Epoch-millisecond text to whole epoch seconds, ``floor(ms / 1000)``.
+
+    NULL for unreadable text and for seconds beyond the 64-bit range."""
     ms = lenient_double(col)
     return F.when(
-        _finite(ms) & (F.abs(ms) < F.lit(_MAX_EPOCH_MS)), F.floor(ms / F.lit(1000.0))
+        _finite(ms) & (F.abs(ms / F.lit(1000.0)) < F.lit(_SECONDS_END)), F.floor(ms / F.lit(1000.0))
     ).otherwise(F.lit(None).cast("bigint"))
 
 
@@ -87,5 +89,6 @@ def epoch_ms_to_timestamp(col: Column) -> Column:
     """Epoch-millisecond text to a timestamp with the milliseconds dropped.
 
     Built from whole seconds, so the result does not depend on the session
-    time zone."""
-    return F.timestamp_seconds(epoch_ms_seconds(col))
+    time zone.  NULL also for times that the timestamp type cannot hold."""
+    seconds = epoch_ms_seconds(col)
+    return F.when(seconds.between(-_TIMESTAMP_END, _TIMESTAMP_END - 1), F.timestamp_seconds(seconds))

@@ -83,7 +83,7 @@ def tokenize(col: Column) -> Column:
     ``" A  b,\\nc  "`` gives ``["", "a", "", "b,", "c"]``.  NULL is read as ``""``.
     """
     lowered = F.lower(F.coalesce(col, F.lit("")))
-    without_trailing = F.regexp_replace(lowered, ASCII_WHITESPACE + "+$", "")
+    without_trailing = F.regexp_replace(lowered, ASCII_WHITESPACE + r"+\z", "")
     return F.when(
         (without_trailing == "") & (lowered != ""), F.array().cast("array<string>")
     ).otherwise(F.split(without_trailing, ASCII_WHITESPACE, -1))

@@ -5,7 +5,7 @@ white-space character) minus a stop list; each term falls into one of
 ``num_features`` buckets by MurmurHash3.  Term frequencies are counted inside
 each row by ``HashingTF`` (no shuffle), the document frequency table is a
 partial-then-final aggregate with at most ``num_features`` rows, and applying
-the IDF weights is a broadcast join against that bounded table, so no step
+the IDF weights is a join against that small table, so no step
 moves whole documents through one task or the driver.
 """
 
@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 from shelfscope.functions.hashing import DEFAULT_NUM_FEATURES, with_hashed_counts
 from shelfscope.functions.text import tokenize
 
-# The IDF table has at most num_features rows; it is broadcast only while
-# that bound stays below this many buckets (about 48 MB).
-MAX_BROADCAST_FEATURES = 1 << 21
-
 
 def number_documents(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Give every row its own document id; repeated rows stay separate documents.
@@ -76,14 +72,11 @@ def idf_table(tf: DataFrame, docs: DataFrame, doc_id: str = "doc_id") -> DataFra
     )
 
 
-def bounded_broadcast(table: DataFrame, num_features: int) -> DataFrame:
-    """Broadcast a per-bucket table, whose size is bounded by ``num_features``."""
-    return F.broadcast(table) if num_features <= MAX_BROADCAST_FEATURES else table
-
+def apply_idf(tf: DataFrame, idf: DataFrame) -> DataFrame:
+    """``weight = tf * idf`` per document and bucket; keeps ``idf`` for later ordering.
 
-def apply_idf(tf: DataFrame, idf: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
-    """``weight = tf * idf`` per document and bucket; keeps ``idf`` for later ordering."""
-    return tf.join(bounded_broadcast(idf.select("bucket", "idf"), num_features), "bucket").withColumn(
+    Spark broadcasts the IDF table if it turns out small enough."""
+    return tf.join(idf.select("bucket", "idf"), "bucket").withColumn(
         "weight", F.col("tf") * F.col("idf")
     )
 
@@ -109,4 +102,4 @@ def tfidf(
     if materialize is not None:
         tf = materialize(tf)
     idf = idf_table(tf, docs, doc_id)
-    return apply_idf(tf, idf, num_features), idf
+    return apply_idf(tf, idf), idf

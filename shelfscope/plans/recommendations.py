@@ -22,17 +22,11 @@ from shelfscope.sources.tables import (
     write_parquet,
 )
 
-# A stop list is a fixed vocabulary; it is read to the driver only below this size.
-MAX_STOP_WORDS = 100_000
-
 
 def load_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    """The stop list, checked to be small before it is brought to the driver."""
+    """The distinct words of the stop list, a fixed vocabulary of the language."""
     words = read_table(spark, data_dir, STOP_WORDS).select("word").filter(F.col("word").isNotNull())
-    rows = words.limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list holds more than {MAX_STOP_WORDS} words")
-    return [r.word for r in rows]
+    return [r.word for r in words.distinct().collect()]
 
 
 def clean_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +183,7 @@ def unit_vector_tables(
     )
     if profiles is None:
         return None, docs
-    order = features.bounded_broadcast(weights.select("bucket", "idf").distinct(), num_features)
+    order = weights.select("bucket", "idf").distinct()
     user_vectors = vectors.assemble_unit_hashed(
         profiles.join(order, "bucket"), ["user_id"], "bucket", "value", "idf", num_features,
         num_tables=num_tables, projections_per_table=projections_per_table,
