@@ -31,6 +31,7 @@ BLOCK_BYTES = 32 << 20
 SHARD_BYTES = 8 << 20
 _SAMPLE_EVERY = 8
 
+FOUND = ("n_words", "n_hit", "items", "spans")
 FINDINGS = "n_words long, n_hit long, items array<string>, spans array<struct<start:int,end:int>>"
 
 
@@ -227,8 +228,7 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, *, block_bytes: int = BL
     empty texts have no words; an item without words is never found, and a NULL
     item id counts as the empty one.  Repeated rows are each answered.  Columns
     of these names that ``docs`` has already are replaced."""
-    found = ("n_words", "n_hit", "items", "spans")
-    docs = docs.drop(*found)
+    docs = docs.drop(*FOUND)
     keep = docs.columns
     blocks = [phrase_windows(block) for block in item_blocks(benchmark, block_bytes)] or [None]
     for k, phrases in enumerate(blocks):
@@ -246,8 +246,9 @@ def items_digest(items: list[str]) -> str:
 def remove_phrases(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with every span shared with the benchmark cut out of ``text``.
 
-    Texts without such a span stay as they are, NULL included."""
-    columns = docs.columns
+    Texts without such a span stay as they are, NULL included, and so do all other columns."""
+    own = {name: f"own {name}" for name in FOUND if name in docs.columns}
+    names, columns = docs.columns, [own.get(name, name) for name in docs.columns]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,6 +263,6 @@ def remove_phrases(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         at = span["end"]
                     values[k] = b"".join([*parts, raw[at:]]).decode()
                 texts = pa.array(values, texts.type)
-            yield pa.RecordBatch.from_arrays([texts if name == "text" else batch.column(name) for name in columns], names=columns)
+            yield pa.RecordBatch.from_arrays([texts if name == "text" else batch.column(name) for name in columns], names=names)
 
-    return find_phrases(docs, benchmark).mapInArrow(cut, docs.schema)
+    return find_phrases(docs.withColumnsRenamed(own), benchmark).mapInArrow(cut, docs.schema)

@@ -159,8 +159,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mask``; all rows stay."""
-    columns = docs.columns
+    """``docs`` with every secret in ``text`` replaced by ``mask``; all rows and other columns stay."""
+    own = {"secrets": "own secrets"} if "secrets" in docs.columns else {}
+    names, columns = docs.columns, [own.get(name, name) for name in docs.columns]
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,6 +178,6 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
                             at = span["end"]
                     values[k] = "".join([*parts, text[at:]])
                 texts = pa.array(values, texts.type)
-            yield pa.RecordBatch.from_arrays([texts if name == "text" else batch.column(name) for name in columns], names=columns)
+            yield pa.RecordBatch.from_arrays([texts if name == "text" else batch.column(name) for name in columns], names=names)
 
-    return find_secrets(docs).mapInArrow(replace, docs.schema)
+    return find_secrets(docs.withColumnsRenamed(own)).mapInArrow(replace, docs.schema)
