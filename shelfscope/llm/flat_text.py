@@ -58,7 +58,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run ``values[start:end]``; equal runs hash alike wherever they stand."""
     total = np.zeros(len(values) + 1, dtype=_U64)
-    np.cumsum(values * _power("up", len(values)), dtype=_U64, out=total[1:])
+    np.multiply(values, _power("up", len(values)), out=total[1:])
+    np.cumsum(total, out=total)
     return mix((total[ends] - total[starts]) * _power("down", len(values) + 1)[starts])
 
 

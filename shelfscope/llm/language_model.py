@@ -35,8 +35,8 @@ CONTEXT_WORDS = 5_000
 _SEGMENT_BYTES = 1 << 16
 _PROBES = 3
 _BITS_PER_ENTRY = 8
-_COUNTED_BYTES = 8 << 20
-_SCORED_BYTES = 8 << 20
+_COUNTED_BYTES = 4 << 20
+_SCORED_BYTES = 4 << 20
 _U64 = np.uint64
 _PAIR, _LETTERS, _CONTEXT = (_U64(x) for x in (0x51ED270B, 0x2545F491, 0x9E6C63D0))
 _BLANKS = 5  # stand before a word's first letter; also the longest context of a letter
