@@ -26,9 +26,9 @@ from shelfscope.llm.flat_text import slices
 
 WORD_END = "</w>"
 # Pieces of text whose ids a worker remembers between batches; beyond it the memory starts afresh.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 300_000
 # Text whose new words are merged together.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 _NO_RANK = np.iinfo(np.int32).max
 
 
@@ -202,6 +202,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Data
             flat = pa.array(np.frombuffer(b"".join(raw), dtype="<i4"))
             ids = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), flat)
             yield pa.RecordBatch.from_arrays([*batch.columns, ids, pa.array(counts)], names=[*columns, "ids", "n_tokens"])
+        # Other steps of a job run in the same worker and need the memory.
+        _encoders.clear()
 
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
     return docs.mapInArrow(encode, ", ".join([*kept, "ids array<int>", "n_tokens long"]))
