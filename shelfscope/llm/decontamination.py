@@ -14,13 +14,14 @@ phrase, so that its size follows the suspicious text and not the whole shard.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfscope.llm.flat_text import PLAIN_WORDS, FlatText, flat_text, slices
 
@@ -28,7 +29,7 @@ from shelfscope.llm.flat_text import PLAIN_WORDS, FlatText, flat_text, slices
 WINDOW_WORDS = 10
 # Benchmark text searched in one pass over the documents; more text takes more passes.
 BLOCK_BYTES = 32 << 20
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 _SAMPLE_EVERY = 8
 
 FOUND = ("n_words", "n_hit", "items", "spans")
@@ -219,7 +220,7 @@ def item_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterato
         yield block
 
 
-def find_phrases(docs: DataFrame, benchmark: DataFrame, *, block_bytes: int = BLOCK_BYTES, keep_text: bool = True) -> DataFrame:
+def find_phrases(docs: DataFrame, benchmark: DataFrame, *, block_bytes: int = BLOCK_BYTES, keep_text: bool = True, finish: Callable | None = None, schema: StructType | None = None) -> DataFrame:
     """Add to each document the words and spans it shares with the ``benchmark`` items.
 
     ``n_words`` counts the document's words (ASCII letters, digits and characters
@@ -227,15 +228,18 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, *, block_bytes: int = BL
     words, ``items`` lists the item ids and ``spans`` the byte ranges.  NULL and
     empty texts have no words; an item without words is never found, and a NULL
     item id counts as the empty one.  Repeated rows are each answered.  Columns
-    of these names that ``docs`` has already are replaced."""
+    of these names that ``docs`` has already are replaced.  ``finish`` may turn the
+    record batches into others, of ``schema``, in the same worker."""
     docs = docs.drop(*FOUND)
     keep = docs.columns
     blocks = [phrase_windows(block) for block in item_blocks(benchmark, block_bytes)] or [None]
     for k, phrases in enumerate(blocks):
         shared = docs.sparkSession.sparkContext.broadcast(phrases)
         columns = keep if keep_text or k + 1 < len(blocks) else [c for c in keep if c != "text"]
-        schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in columns), FINDINGS])
-        docs = docs.mapInArrow(lambda batches, shared=shared, columns=columns, k=k: _scan(batches, shared.value, columns, k > 0), schema)
+        last = k + 1 == len(blocks)
+        found = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in columns), FINDINGS])
+        after = finish if finish and last else iter
+        docs = docs.mapInArrow(lambda batches, shared=shared, columns=columns, k=k, after=after: after(_scan(batches, shared.value, columns, k > 0)), schema if finish and last else found)
     return docs
 
 
@@ -265,4 +269,4 @@ def remove_phrases(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 texts = pa.array(values, texts.type)
             yield pa.RecordBatch.from_arrays([texts if name == "text" else batch.column(name) for name in columns], names=names)
 
-    return find_phrases(docs.withColumnsRenamed(own), benchmark).mapInArrow(cut, docs.schema)
+    return find_phrases(docs.withColumnsRenamed(own), benchmark, finish=cut, schema=docs.schema)

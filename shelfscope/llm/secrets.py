@@ -138,24 +138,23 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     They are ordered by start, then kind.  NULL and empty texts have none.  A
     column ``secrets`` that is there already is replaced."""
     docs = docs.drop("secrets")
-    columns = docs.columns
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            flat = flat_text(batch.column("text"))
-            starts, ends, kinds = find_spans(flat)
-            character = np.concatenate([[0], np.cumsum((flat.data & 0xC0) != 0x80)])
-            owner = np.searchsorted(flat.bounds, starts, side="right") - 1
-            before = character[flat.bounds[owner]]
-            spans = pa.StructArray.from_arrays(
-                [pa.array([KINDS[k] for k in kinds], pa.string()), pa.array((character[starts] - before).astype(np.int32)), pa.array((character[ends] - before).astype(np.int32))],
-                ["kind", "start", "end"],
-            )
-            offsets = np.searchsorted(owner, np.arange(len(flat) + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, spans)], names=[*columns, "secrets"])
-
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
-    return docs.mapInArrow(scan, ", ".join([*kept, "secrets array<struct<kind:string,start:int,end:int>>"]))
+    return docs.mapInArrow(_with_secrets, ", ".join([*kept, "secrets array<struct<kind:string,start:int,end:int>>"]))
+
+
+def _with_secrets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        flat = flat_text(batch.column("text"))
+        starts, ends, kinds = find_spans(flat)
+        character = np.concatenate([[0], np.cumsum((flat.data & 0xC0) != 0x80)])
+        owner = np.searchsorted(flat.bounds, starts, side="right") - 1
+        before = character[flat.bounds[owner]]
+        spans = pa.StructArray.from_arrays(
+            [pa.array([KINDS[k] for k in kinds], pa.string()), pa.array((character[starts] - before).astype(np.int32)), pa.array((character[ends] - before).astype(np.int32))],
+            ["kind", "start", "end"],
+        )
+        offsets = np.searchsorted(owner, np.arange(len(flat) + 1)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, spans)], names=[*batch.schema.names, "secrets"])
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
@@ -164,7 +163,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     names, columns = docs.columns, [own.get(name, name) for name in docs.columns]
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _with_secrets(batches):
             found = batch.column("secrets")
             texts = batch.column("text")
             hit = np.flatnonzero(np.asarray(found.value_lengths()) > 0)
@@ -180,4 +179,4 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
                 texts = pa.array(values, texts.type)
             yield pa.RecordBatch.from_arrays([texts if name == "text" else batch.column(name) for name in columns], names=names)
 
-    return find_secrets(docs.withColumnsRenamed(own)).mapInArrow(replace, docs.schema)
+    return docs.withColumnsRenamed(own).mapInArrow(replace, docs.schema)
