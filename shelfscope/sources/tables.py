@@ -72,6 +72,21 @@ def shared_work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Folders handed out by fresh_output_path in this process.
+_own_paths: set[str] = set()
+
+
 def fresh_output_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared work root."""
-    return f"{shared_work_root(spark)}/shelfscope/{name}-{uuid.uuid4().hex}"
+    path = f"{shared_work_root(spark)}/shelfscope/{name}-{uuid.uuid4().hex}"
+    _own_paths.add(path)
+    return path
+
+
+def remove_own_output(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate folder that :func:`fresh_output_path` named in this run, and no other."""
+    if path not in _own_paths:
+        raise ValueError(f"not an intermediate folder of this run: {path}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _own_paths.discard(path)

@@ -1,10 +1,11 @@
 import gzip
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.sources import jsonl, landing
-from shelfscope.sources.tables import fresh_output_path
+from shelfscope.sources.tables import fresh_output_path, remove_own_output
 from shelfscope.streaming import jobs
 
 # Made-up source lines for the tests: good records, a truncated one, a blank
@@ -72,7 +73,7 @@ def test_landing_and_rerun_replace_only_one_category(spark):
     assert counts == {("review", "A"): 1, ("meta", "A"): 3, ("review", "B"): 25}
     rec = zone.filter("kind = 'review' AND category = 'A'").first()
     assert rec.rating == "5.0" and rec.helpful_vote == "3" and rec.price is None
-    assert zone.filter("kind = 'meta'").first().categories == '["a","b"]'
+    assert zone.filter("kind = 'meta'").first().categories == '["a", "b"]'
     b_files = sorted(os.listdir(os.path.join(_local(dst), "kind=review", "category=B")))
     # rerun category A with new content: B keeps its files
     _write(src, "review/A/p1.jsonl", ['{"user_id": "w"}'] * 2)
@@ -116,11 +117,64 @@ def test_clean_stream_resumes_without_loss_or_repeats(spark):
     assert result.select("user_id").distinct().count() == 30
 
 
-def test_streamed_landing_keeps_unknown_fields(spark):
-    # made-up lines: one record carries a field the stream does not know
-    rows = [("review/A/p.jsonl", '{"user_id": "u", "rating": 5.0, "note": {"a": 1}}'), ("review/A/p.jsonl", "{bad")]
-    lines = spark.createDataFrame(rows, "file string, line string")
-    out = jobs.string_records_with_others(lines).collect()
-    assert len(out) == 1
-    assert out[0].user_id == "u" and out[0].rating == "5.0" and out[0].other_fields == {"note": '{"a":1}'}
-    assert out[0].kind == "review" and out[0].category == "A"
+def _rows(df):
+    return sorted((tuple(sorted(r.asDict().items(), key=str)) for r in df.collect()), key=str)
+
+
+def test_streamed_landing_equals_batch_landing(spark):
+    # made-up lines: a field known to one file only, a repeated field, a broken line
+    src, watched = (_local(fresh_output_path(spark, n)) for n in ("src", "watched"))
+    files = {"review/A/p1.jsonl": ['{"user_id": "u", "rating": 2.50, "note": {"a": 1}}', "{bad"],
+             "review/A/p2.jsonl": ['{"user_id": "v", "user_id": "w"}'] * 2,
+             "meta/007/p.jsonl": ['{"title": "x", "late": true}']}
+    zone, batch_zone, ckpt = (fresh_output_path(spark, n) for n in ("zone", "batch", "ckpt"))
+    for rel, lines in files.items():
+        _write(src, rel, lines)
+        _write(watched, rel, lines)
+        jobs.run_until_caught_up(jobs.landing_stream(spark, watched, zone, ckpt))
+    landing.land_files(spark, src, batch_zone)
+    streamed, batch = landing.read_landing(spark, zone), landing.read_landing(spark, batch_zone)
+    assert set(streamed.columns) == set(batch.columns) == {"user_id", "rating", "note", "title", "late", "kind", "category"}
+    assert _rows(streamed) == _rows(batch) and batch.count() == 4
+
+
+def test_landing_keeps_numbers_as_written_and_names_that_differ_in_case(spark):
+    src, dst = _local(fresh_output_path(spark, "src")), fresh_output_path(spark, "landing")
+    _write(src, "meta/A/p.jsonl", ['{"price": 2.50, "n": 0.12345678901234567890123, "e": 1e0, "Title": "T", "title": "t", "Kind": "k", "ok": true}'])
+    landing.land_files(spark, src, dst)
+    r = landing.read_landing(spark, dst).first()
+    assert (r.price, r.n, r.e, r.ok) == ("2.50", "0.12345678901234567890123", "1e0", "true")
+    assert (r.title, r.Title_2, r.Kind_2, r.kind) == ("t", "T", "k", "meta")
+
+
+def test_rerun_without_records_leaves_no_rows(spark):
+    src, dst = _local(fresh_output_path(spark, "src")), fresh_output_path(spark, "landing")
+    for category in ("A", "B"):
+        _write(src, f"meta/{category}/p.jsonl", ['{"a": "1"}'])
+    landing.land_files(spark, src, dst)
+    _write(src, "meta/A/p.jsonl", ["{broken"])
+    landing.land_files(spark, src, dst, category="A")
+    assert [(r.category, r.a) for r in landing.read_landing(spark, dst).collect()] == [("B", "1")]
+
+
+def test_line_numbers_of_a_file_read_in_several_blocks(spark):
+    src = _local(fresh_output_path(spark, "src"))
+    _write(src, "meta/A/p.jsonl", [f'{{"n": {i}}}' for i in range(1, 501)])
+    _write(src, "meta/A/q.jsonl", ['{"n": 1}', '{"n": 2}'])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = spark.read.option("lineSep", "\n").text(f"{src}/*/*/").select(
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+        assert lines.select("block").distinct().count() > 3
+        numbered = jsonl.number_lines(lines).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(numbered) == 502
+    assert all(r.line == f'{{"n": {r.line_no}}}' for r in numbered)
+
+
+def test_only_own_intermediate_folders_are_removed(spark, tmp_path):
+    with pytest.raises(ValueError):
+        remove_own_output(spark, str(tmp_path))
+    assert tmp_path.exists()
