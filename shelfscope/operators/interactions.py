@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.cleaning import review_interactions
+from shelfscope.operators.joins import hot_keys_of_counts, skew_aware_join
 
 MIN_SUPPORT = 5
 SAMPLE_FRACTION = 0.2
@@ -24,11 +25,12 @@ def frequent_keys(df: DataFrame, key: str, min_count: int = MIN_SUPPORT, count_n
 def keep_frequent(df: DataFrame, key: str, min_count: int = MIN_SUPPORT) -> DataFrame:
     """Rows whose key has at least ``min_count`` rows.
 
-    A partial-then-final count followed by a left semi join.  The join only
-    filters, so a key holding a large share of rows costs one long task at
-    worst; adaptive execution's skew-join handling splits that task's input
-    without reading the table again (a hot/cold split would read it twice)."""
-    return df.join(frequent_keys(df, key, min_count).select(key), key, "left_semi")
+    A partial-then-final count followed by a left semi join, in which the rows
+    of keys that hold a large share of the data are dealt over many tasks."""
+    frequent = frequent_keys(df, key, min_count, "_rows")
+    return skew_aware_join(
+        df, frequent.select(key), key, "left_semi", hot=hot_keys_of_counts(frequent, key, "_rows")
+    )
 
 
 def support_passes(interactions: DataFrame, min_items: int = MIN_SUPPORT, min_users: int = MIN_SUPPORT) -> DataFrame:

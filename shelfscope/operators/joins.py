@@ -2,13 +2,12 @@
 
 A sort-merge join sends every row of one key to one task.  When one item or
 user holds a large share of the rows (a third, say), that task does a large
-share of the work.  :func:`skew_aware_join` splits the join: rows of the few
-*hot* keys meet a broadcast copy of their partner rows where they already
-are, and the remaining rows take the ordinary shuffle join.
+share of the work.  :func:`skew_aware_join` deals the rows of the few *hot*
+keys over many tasks and gives each of these tasks a copy of the partner
+rows.  All rows take one shuffle join, and the input is read once.
 
-The broadcast is bounded by construction: a hot key holds at least
-``hot_share`` of the rows, so there are at most ``1 / hot_share`` of them,
-and the caller states how many partner rows one key can have.
+Only the hot keys themselves are broadcast.  Each holds at least
+``hot_share`` of the rows, so there are at most ``1 / hot_share`` of them.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from pyspark.sql import functions as F
 
 # A key holding at least this share of the rows is treated as hot.
 HOT_SHARE = 0.01
+# Number of parts the rows of a hot key are dealt into.
+HOT_PARTS = 64
 
 
 def hot_keys_of_counts(counts: DataFrame, key: str, rows: str, hot_share: float = HOT_SHARE) -> DataFrame:
@@ -42,21 +43,19 @@ def skew_aware_join(
     how: str = "inner",
     hot_share: float = HOT_SHARE,
     hot: DataFrame | None = None,
+    parts: int = HOT_PARTS,
 ) -> DataFrame:
-    """``big.join(small, key, how)`` with hot keys of ``big`` joined by broadcast.
-
-    ``how`` is ``inner`` or ``left_semi``.  The rows ``small`` holds for the
-    hot keys are broadcast; the caller guarantees they are few per key (for
-    example at most ``num_features`` vector rows per item), so the broadcast
-    holds at most ``1 / hot_share`` times that many rows.  The result has the
-    same rows as the plain join.  ``hot`` may pass the hot keys when they
-    are already known (for example from counts the caller has anyway)."""
+    """``big.join(small, key, how)`` with the rows of hot keys of ``big`` dealt over ``parts`` tasks.
+
+    ``how`` is ``inner`` or ``left_semi``.  A row's part follows from its
+    values, so a repeated task deals it alike.  The result has the same rows
+    as the plain join.  ``hot`` may pass the hot keys when they are already
+    known (for example from counts the caller has anyway)."""
     if how not in ("inner", "left_semi"):
         raise ValueError("skew_aware_join supports inner and left_semi joins")
-    hot = F.broadcast(hot_keys(big, key, hot_share) if hot is None else hot)
-    big_hot = big.join(hot, key, "left_semi")
-    big_cold = big.join(hot, key, "left_anti")
-    small_hot = small.join(hot, key, "left_semi")
-    hot_part = big_hot.join(F.broadcast(small_hot), key, how)
-    cold_part = big_cold.join(small, key, how)
-    return hot_part.unionByName(cold_part)
+    hot = F.broadcast((hot_keys(big, key, hot_share) if hot is None else hot).withColumn("_hot", F.lit(True)))
+    part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(parts)).cast("int")
+    dealt = big.join(hot, key, "left").withColumn("_part", F.when(F.col("_hot"), part).otherwise(0)).drop("_hot")
+    all_parts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    copies = small.join(hot, key, "left").withColumn("_part", F.explode(all_parts)).drop("_hot")
+    return dealt.join(copies, [key, "_part"], how).drop("_part")

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfscope.operators.joins import hot_keys_of_counts, skew_aware_join
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name`` and ``rows`` (every row counted)."""
@@ -187,7 +189,8 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("records"))
         .filter(F.col("records") > 1)
     )
-    rows = df.join(repeated.select(key), key, "left_semi")
+    hot = hot_keys_of_counts(repeated, key, "records")
+    rows = skew_aware_join(df, repeated.select(key), key, "left_semi", hot=hot)
     distinct_rows = rows.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(
         F.count(F.lit(1)).alias("copies")
     )

@@ -103,9 +103,8 @@ def to_ml_vector(entries: Column, size: int = DEFAULT_NUM_FEATURES) -> Column:
 def attach_item_vectors(reviews: DataFrame, weights: DataFrame, key: str = "parent_asin") -> DataFrame:
     """Reviews joined with every long-form vector row of their item (inner, exact key).
 
-    Reviews of items without a vector vanish.  An item can have at most
-    ``num_features`` weight rows per vector row, so the reviews of hot items
-    meet a broadcast of those items' vectors instead of piling into one task."""
+    Reviews of items without a vector vanish.  The reviews of hot items are
+    dealt over many tasks instead of piling into one."""
     return skew_aware_join(reviews, weights, key)
 
 
@@ -192,12 +191,12 @@ def unit_directions(
     spark, num_features: int = DEFAULT_NUM_FEATURES, seed: int = LSH_SEED, count: int = 1
 ) -> DataFrame:
     """``count`` seeded random unit directions as ``(index, r0, r1, ...)``."""
-    out = spark.range(num_features).select(F.col("id").cast("int").alias("index"))
-    for t in range(count):
-        raw = random_direction(spark, num_features, seed, t)
-        length = raw.select(F.sqrt(F.sum(F.col("r") * F.col("r")))).scalar()
-        out = out.join(raw.select("index", (F.col("r") / length).alias(f"r{t}")), "index")
-    return out
+    raw = spark.range(num_features).select(
+        F.col("id").cast("int").alias("index"),
+        *[gaussian_component(F.col("id"), seed, t).alias(f"r{t}") for t in range(count)],
+    )
+    lengths = raw.select(F.array(*[F.sqrt(F.sum(F.col(f"r{t}") * F.col(f"r{t}"))) for t in range(count)])).scalar()
+    return raw.select("index", *[(F.col(f"r{t}") / lengths[t]).alias(f"r{t}") for t in range(count)])
 
 
 def assemble_unit_hashed(

@@ -234,6 +234,20 @@ def similarity_pairs_lsh(spark: SparkSession, data_dir: str) -> DataFrame:
     return SimilarityInputs(spark, data_dir).hashed_pairs()
 
 
+# Ten tables of six projections compare about a tenth of all pairs and find most near ones.
+SEARCH_TABLES, SEARCH_PROJECTIONS = 10, 6
+
+
+def similarity_pairs_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualifying pairs among those whose signatures agree in any of several hash tables.
+
+    Table and signature are part of the join key, so far fewer rows are joined
+    than in exact search."""
+    return SimilarityInputs(
+        spark, data_dir, num_tables=SEARCH_TABLES, projections_per_table=SEARCH_PROJECTIONS
+    ).hashed_pairs()
+
+
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's qualifying items numbered by distance, then item key."""
     ranked = similarity.rank_candidates(SimilarityInputs(spark, data_dir).exact_pairs())

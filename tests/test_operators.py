@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.operators import cleaning, features, interactions, profiling, similarity, vectors
+from shelfscope.operators import cleaning, features, interactions, joins, profiling, similarity, vectors
+from shelfscope.plans import recommendations
 
 
 def test_tfidf_small_example(spark):
@@ -294,3 +295,25 @@ def test_and_amplified_buckets_keep_only_exact_pairs(spark):
     assert single == union and single <= set(exact)
     bucket_of = {r.user_id: r.lsh_bucket for r in users.collect()}
     assert all(len(b) == 3 for b in bucket_of.values())
+
+
+def test_joins_with_a_hot_key_equal_plain_joins_in_one_read(spark):
+    # half of all rows hold one key; some keys are NULL or have no partner
+    rows = [("hot" if i % 2 else f"k{i % 50}" if i % 7 else None, i) for i in range(2000)]
+    big = spark.createDataFrame(rows, "k string, v int")
+    small = spark.createDataFrame([("hot", 1), ("hot", 2), ("k4", 3), ("zz", 4), (None, 5)], "k string, w int")
+    for how in ("inner", "left_semi"):
+        got = joins.skew_aware_join(big, small, "k", how)
+        want = big.join(small, "k", how)
+        assert got.columns == want.columns
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    kept = interactions.keep_frequent(big, "k", 30)
+    counts = {k: sum(1 for r in rows if r[0] == k) for k, _ in rows if k is not None}
+    assert sorted(map(tuple, kept.collect())) == sorted(r for r in rows if r[0] is not None and counts[r[0]] >= 30)
+
+
+def test_search_with_several_tables_finds_most_pairs(spark, medium_dir):
+    exact = {(r.user_id, r.item): r.distance for r in recommendations.similarity_pairs_exact(spark, medium_dir).collect()}
+    found = {(r.user_id, r.item): r.distance for r in recommendations.similarity_pairs_many_tables(spark, medium_dir).collect()}
+    assert set(found) <= set(exact) and len(found) >= 0.6 * len(exact)
+    assert all(abs(exact[p] - d) < 1e-6 for p, d in found.items())
