@@ -6,10 +6,12 @@ so on; a document that holds the run w times sees the points below w.  Each
 signature slot keeps the earliest point that falls on it, which two documents
 share with a probability equal to their weighted Jaccard similarity.
 
-Documents that agree on a band of slots meet in a bucket.  Each is compared with
-the bucket's first and last document only, never with all others; a family of
-copies shares many buckets, and these links join it.  The exact similarity of the
-linked texts decides, and connected links form a class.
+Documents that agree on a band of slots meet in a bucket.  The exact similarity of
+two texts decides whether they are linked, and connected links form a class.  Only
+links between classes matter, so most pairs of a large bucket need no comparison:
+first each document is compared with the bucket's first and last one, then with the
+one that meets most others, such as the original of many edited copies.  At last
+every two documents of a bucket that are still in different classes are compared.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 26
 BAND_SLOTS = 5
+# Documents of a bucket that one task compares with as many others, about.
+BLOCK_DOCUMENTS = 500
 
 _SLICE_BYTES = 4 << 20
 _U64 = np.uint64
@@ -113,10 +117,51 @@ def candidate_links(sketches: DataFrame, similarity: float = SIMILARITY) -> Data
     tables.write_parquet(buckets, path)
     met = rows.join(tables.read_parquet(sketches.sparkSession, path), ["band", "key"])
     pairs = met.select(F.explode(F.array("first", "last")).alias("other"), F.struct("doc_id", "size").alias("own")).where(F.col("other.doc_id") != F.col("own.doc_id"))
+    return _fitting(pairs, similarity)
+
+
+def _fitting(pairs: DataFrame, similarity: float) -> DataFrame:
+    """``a`` < ``b`` of the different pairs ``own`` and ``other`` whose sizes allow the similarity."""
     fits = F.least("other.size", "own.size") >= similarity * F.greatest("other.size", "own.size")
     return pairs.where(fits).select(F.least("other.doc_id", "own.doc_id").alias("a"), F.greatest("other.doc_id", "own.doc_id").alias("b")).distinct()
 
 
+def divided_buckets(sketches: DataFrame, classes: DataFrame) -> DataFrame:
+    """``band``, ``key`` and ``own`` (id, size and class) of each document in the buckets that hold several classes."""
+    spark = sketches.sparkSession
+    owned = sketches.join(classes, sketches["doc_id"] == classes["id"], "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    rows = owned.select(F.struct("doc_id", "size", "class_id").alias("own"), F.posexplode("bands").alias("band", "key"))
+    divided = rows.groupBy("band", "key").agg(F.min("own.class_id").alias("low"), F.max("own.class_id").alias("high")).where(F.col("low") < F.col("high"))
+    path, members_path = (tables.fresh_output_path(spark, name) for name in ("divided-buckets", "bucket-members"))
+    tables.write_parquet(divided.select("band", "key"), path)
+    tables.write_parquet(rows.join(tables.read_parquet(spark, path), ["band", "key"], "left_semi"), members_path)
+    return tables.read_parquet(spark, members_path)
+
+
+def links_to_hubs(members: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs of each document with the one of its bucket that meets most others in all its buckets."""
+    crowds = members.groupBy("band", "key").agg(F.count("*").alias("n"))
+    met = members.join(crowds, ["band", "key"]).groupBy("own").agg(F.sum("n").alias("met"))
+    hubs = members.join(met, "own").groupBy("band", "key").agg(F.max(F.struct("met", "own")).alias("hub")).select("band", "key", F.col("hub.own").alias("other"))
+    return _fitting(members.join(hubs, ["band", "key"]).where(F.col("own.class_id") != F.col("other.class_id")), similarity)
+
+
+def links_between_classes(members: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """All pairs of documents that share a bucket but no class.
+
+    One of the two is outside the bucket's largest class.  Both sides of a large
+    bucket are cut into parts, and each two parts meet on their own."""
+    spark = members.sparkSession
+    path = tables.fresh_output_path(spark, "bucket-classes")
+    sizes = members.groupBy("band", "key", F.col("own.class_id").alias("class_id")).agg(F.count("*").alias("n"))
+    tables.write_parquet(sizes.groupBy("band", "key").agg(F.max(F.struct("n", "class_id")).alias("largest"), F.ceil(F.sum("n") / BLOCK_DOCUMENTS).cast("int").alias("parts")), path)
+    placed = members.join(tables.read_parquet(spark, path), ["band", "key"]).withColumn("part", F.pmod(F.hash("own.doc_id"), "parts"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    outside = placed.where(F.col("own.class_id") != F.col("largest.class_id")).select("band", "key", "own", F.col("part").alias("row"), every_part.alias("column"))
+    others = placed.select("band", "key", F.col("own").alias("other"), every_part.alias("row"), F.col("part").alias("column"))
+    return _fitting(outside.join(others, ["band", "key", "row", "column"]).where(F.col("own.class_id") != F.col("other.class_id")), similarity)
+
+
 def overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
     """The weighted Jaccard similarity of the texts of each row; 0 if neither has words."""
     sides = []
@@ -189,6 +234,12 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     firsts = tables.read_parquet(spark, first_path)
     distinct = worded.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     classes = connected_classes(verify_links(candidate_links(distinct, similarity), docs, similarity))
+    for find_links in (links_to_hubs, links_between_classes):
+        links_path = tables.fresh_output_path(spark, "verified-links")
+        tables.write_parquet(verify_links(find_links(divided_buckets(distinct, classes), similarity), docs, similarity), links_path)
+        links = tables.read_parquet(spark, links_path)
+        if not links.isEmpty():
+            classes = connected_classes(links.unionByName(classes.select(F.col("class_id").alias("a"), F.col("id").alias("b"))))
     owned = firsts.join(classes, firsts["first_id"] == classes["id"], "left").select("content", "size", F.coalesce("class_id", "first_id").alias("class_id"))
     alone = F.when(F.col("size") > 0, F.col("class_id"))
     return sketches.select("doc_id", "content", "size").join(owned, ["content", "size"], "left").select("doc_id", F.coalesce(alone, "doc_id").alias("class_id"))
