@@ -28,10 +28,10 @@ HOLD_OUT = 5
 # Runs of ordinary text that the ordinary dictionary is trained on, and its size.
 ORDINARY_SAMPLES = 20_000
 ORDINARY_BYTES = 24_000
-# Words, and beginnings of words, of the toxic dictionary: in this share of toxic documents at least, and so many times more common there.
-TOXIC_SHARE = 0.03
+# Words, and beginnings of words, of the toxic dictionary: in so many different toxic documents at least, and so many times more common there.
+# A share of all toxic documents would leave out the words of rarer languages.
+TOXIC_DOCUMENTS = 5
 TOXIC_RATIO = 5
-TOXIC_WORDS = 1_000
 # Savings in bytes whose words are counted.
 MARGINS = tuple(range(1, 10))
 # Labelled documents, the first by a hash of their id, that everything is learned from.
@@ -54,7 +54,7 @@ class CompressionModel:
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         if not hasattr(self, "_made"):
             settings = zstandard.ZstdCompressionParameters(
-                window_log=17, hash_log=16, chain_log=16, search_log=4, min_match=4, strategy=zstandard.STRATEGY_DFAST, write_content_size=0, write_dict_id=0, write_checksum=0
+                window_log=max(17, (2 * len(self.ordinary + self.toxic)).bit_length()), hash_log=16, chain_log=16, search_log=4, min_match=4, strategy=zstandard.STRATEGY_DFAST, write_content_size=0, write_dict_id=0, write_checksum=0
             )
             self._made = []
             for content in (self.ordinary, self.ordinary + self.toxic):
@@ -109,7 +109,8 @@ def logistic_weights(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps:
 def _toxic_words(labelled: DataFrame) -> list[bytes]:
     """Words and beginnings of words far more common in toxic documents, the most telling last.
 
-    Copies of one toxic document count once: they share their smallest run of five words."""
+    Copies of one document count once: they share their smallest run of five words.
+    The empty word stands in every document, and so counts them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
@@ -122,20 +123,23 @@ def _toxic_words(labelled: DataFrame) -> list[bytes]:
             np.minimum.at(smallest, owner, runs)
             long = ends - starts > _BEGINNING
             starts, ends, owner = np.append(starts, starts[long]), np.append(ends, starts[long] + _BEGINNING), np.append(owner, owner[long])
-            hashes = flat.hashes(starts, ends, lower=True)
-            group = np.where(np.asarray(batch.column("toxic")) == 1, smallest, np.uint64(0))
-            _, once = np.unique(hashes ^ mix(owner.astype(np.uint64) + np.uint64(1)), return_index=True)
-            _, first, n = np.unique(hashes[once] ^ mix(group[owner[once]]), return_index=True, return_counts=True)
-            kept = once[first]
-            yield pa.RecordBatch.from_arrays([lower_strings(flat, starts[kept], ends[kept]).view(pa.binary()), pa.array(group[owner[kept]].view(np.int64)), pa.array(n)], names=["word", "group", "n"])
-
-    rows = labelled.select("text", "toxic").mapInArrow(count, "word binary, group long, n long")
-    toxic = F.col("group") != 0
-    words = rows.groupBy("word", "group").agg(F.sum("n").alias("n")).groupBy("word").agg(F.sum(toxic.cast("long")).alias("toxic"), F.sum(F.when(~toxic, F.col("n")).otherwise(0)).alias("ordinary"))
-    sizes = {row.toxic: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    share = F.col("toxic") / max(1, sizes.get(1, 0))
-    ratio = share / ((F.col("ordinary") + 0.5) / max(1, sizes.get(0, 0)))
-    telling = words.where((share >= TOXIC_SHARE) & (F.col("toxic") >= 3) & (ratio >= TOXIC_RATIO)).orderBy(F.desc("toxic"), "word").limit(TOXIC_WORDS)
+            none = np.zeros(len(flat), dtype=starts.dtype)
+            starts, ends, owner = np.append(starts, none), np.append(ends, none), np.append(owner, np.arange(len(flat)))
+            # The last bit of a group tells whether it is toxic.
+            group = (smallest & ~np.uint64(1)) | (np.asarray(batch.column("toxic")) == 1).astype(np.uint64)
+            _, kept = np.unique(flat.hashes(starts, ends, lower=True) ^ mix(group[owner]), return_index=True)
+            yield pa.RecordBatch.from_arrays([lower_strings(flat, starts[kept], ends[kept]).view(pa.binary()), pa.array(group[owner[kept]].view(np.int64))], names=["word", "group"])
+
+    rows = labelled.select("text", "toxic").mapInArrow(count, "word binary, group long").distinct()
+    toxic = F.col("group").bitwiseAND(F.lit(1))
+    path = tables.fresh_output_path(labelled.sparkSession, "toxic-words")
+    tables.write_parquet(rows.groupBy("word").agg(F.sum(toxic).alias("toxic"), F.sum(1 - toxic).alias("ordinary")).where(F.col("toxic") >= TOXIC_DOCUMENTS), path)
+    words = tables.read_parquet(labelled.sparkSession, path)
+    documents = words.where(F.length("word") == 0).first()
+    if documents is None:
+        return []
+    ratio = (F.col("toxic") / documents.toxic) / ((F.col("ordinary") + 0.5) / max(1, documents.ordinary))
+    telling = words.where((F.length("word") > 0) & (ratio >= TOXIC_RATIO)).orderBy(F.desc("toxic"), "word")
     return [bytes(row.word) for row in telling.collect()][::-1]
 
 

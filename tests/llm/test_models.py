@@ -49,6 +49,15 @@ def test_toxic_documents_are_found(spark, documents):
     assert {row.score for row in toxicity.score_toxicity(documents(ODD_TEXTS), labels.limit(0)).collect()} == {0.5}
 
 
+def test_insults_of_a_rare_language_are_learned(documents):
+    """The insults are made up for the test; few toxic documents hold the rarer one, and one document was copied often."""
+    insults = ["numskullery"] * 290 + ["zopencada"] * 7
+    texts = [f"{prose(k, 20)} {insult} {prose(k + 500, 5)}" for k, insult in enumerate(insults)] + [prose(900, 20) + " copiedword"] * 300
+    labelled = documents(texts + [prose(k, 25) for k in range(1000, 1300)]).selectExpr("text", f"int(doc_id < {len(texts)}) AS toxic")
+    words = toxicity.learn_toxicity(labelled).toxic.split()
+    assert b"numskullery" in words and b"zopencada" in words and b"copiedword" not in words
+
+
 def test_main_text_of_pages(spark):
     """The pages are made up for the test."""
     body = "<article><h1>A &amp; B</h1><p>One\n <b>two</b>&nbsp;three<p>Four<script>x()</script></article>"
