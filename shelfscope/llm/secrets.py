@@ -32,11 +32,13 @@ WINDOW = 24
 HEX_BITS = 3.0
 MIXED_BITS = 4.0
 
-# Strings that look random but are no secrets: content hashes with a name, UUIDs, file paths and web addresses, dates and versions.
+# Strings that look random but are no secrets: content hashes with a name, UUIDs, web addresses, dates and versions.
 ALLOWED = re.compile(
-    rb"(?i:(?:sha\d+|md5)[-:=].*|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?:https?|ftp|www)\b.*|.*\.(?:com|org|net|html?|png|jpe?g|gif|css|js|pdf)\b.*|/?(?:[a-z_.-]+/)+[a-z0-9_.-]*|[0-9.+/_=-]+|.*example.*)"
+    rb"(?i:(?:sha\d+|md5)[-:=].*|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?:https?|ftp|www)\b.*|.*\.(?:com|org|net|html?|png|jpe?g|gif|css|js|pdf)\b.*|[0-9.+/_=-]+|.*example.*)"
 )
 
+_PATH = re.compile(rb"(?i:/?(?:[a-z_.-]+/)+[a-z0-9_.-]*)")
+
 
 def _table(letters: bytes) -> np.ndarray:
     table = np.zeros(256, dtype=bool)
@@ -81,6 +83,17 @@ def window_entropy(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width
     return best
 
 
+def is_path(string: bytes, bits: float) -> bool:
+    """Whether ``string`` reads as a file path: its parts have the form of names, and none looks random by itself.
+
+    A random key with slashes can have this form, too."""
+    if not _PATH.fullmatch(string):
+        return False
+    data = np.frombuffer(string, dtype=np.uint8)
+    slashes = np.flatnonzero(data == ord("/"))
+    return bool((window_entropy(data, np.append(0, slashes + 1), np.append(slashes, len(data))) < bits).all())
+
+
 def _random_strings(flat: FlatText) -> tuple[np.ndarray, np.ndarray]:
     """Spans of long strings with letters and digits whose characters look random."""
     data = flat.data
@@ -95,7 +108,8 @@ def _random_strings(flat: FlatText) -> tuple[np.ndarray, np.ndarray]:
     other = np.concatenate([[0], np.cumsum(~_ANY_HEX[data])])
     bits = np.where(other[ends] == other[starts], HEX_BITS, MIXED_BITS)
     random = window_entropy(data, starts, ends) >= bits
-    keep = [k for k in np.flatnonzero(random) if not ALLOWED.fullmatch(data[starts[k] : ends[k]].tobytes())]
+    strings = {k: data[starts[k] : ends[k]].tobytes() for k in np.flatnonzero(random)}
+    keep = [k for k, string in strings.items() if not (ALLOWED.fullmatch(string) or is_path(string, bits[k]))]
     return starts[keep], ends[keep]
 
 
