@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import bpe, decontamination, html_text, language_id, language_model, near_duplicates, quality, secrets, token_store, toxicity
+from shelfscope.llm import bpe, decontamination, html_text, language_id, language_model, near_duplicates, periodic_runs, quality, secrets, token_store, toxicity
 from shelfscope.sources import tables
 
 
@@ -86,3 +86,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
     return html_text.extract_text(tables.read_table(spark, data_dir, "pages"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Describe the longest periodic run of each document, with digests of all its runs and of the collapsed text.
+
+    Of runs of one length the first counts, then the one of the smallest period.
+    Documents without a run, NULL and empty ones included, have NULL in its place."""
+    found = periodic_runs.find_periodic_runs(docs.select("doc_id", "text"))
+    rank = F.transform("runs", lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period")))
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("longest", F.array_max(rank)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        _sha256_of(F.array_join(listed, "")).alias("runs_sha256"),
+        _sha256_of(F.col("collapsed")).alias("collapsed_sha256"),
+        "n_words",
+    )
