@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscope.llm import bpe, decontamination, html_text, language_id, language_model, near_duplicates, periodic_runs, quality, secrets, token_store, toxicity
+from shelfscope.llm import bpe, decontamination, html_text, language_id, language_model, near_duplicates, periodic_runs, quality, secrets, source_mix, token_store, toxicity
 from shelfscope.sources import tables
 
 
@@ -107,3 +107,23 @@ def periodic_run_report(docs: DataFrame) -> DataFrame:
         _sha256_of(F.col("collapsed")).alias("collapsed_sha256"),
         "n_words",
     )
+
+
+# Mean weights of the sources in alphabetical order, again and again.
+SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
+
+
+def source_curriculum(docs: DataFrame) -> DataFrame:
+    """A schedule for every source: every other one fades to a third of its first weight, the rest grow threefold."""
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    placed = docs.select("source").distinct().withColumn("place", place)
+    mean = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), F.col("place") % len(SOURCE_WEIGHTS) + 1)
+    fades = F.col("place") % 2 == 0
+    return placed.select("source", (mean * F.when(fades, 1.5).otherwise(0.5)).alias("start_weight"), (mean * F.when(fades, 0.5).otherwise(1.5)).alias("end_weight"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix all documents to source targets that change over training, and say how often each is used and when."""
+    docs = tables.read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    mixed = source_mix.mix_documents(docs, source_curriculum(docs))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
