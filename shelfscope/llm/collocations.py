@@ -61,7 +61,7 @@ class _Words:
     def following(self) -> np.ndarray:
         breaks = np.concatenate([[0], np.cumsum(_PIECE_END[self.flat.data])])
         joined = np.zeros(len(self.keys) + MAX_WORDS, dtype=bool)
-        joined[: len(self.keys) - 1] = (breaks[self.ends[:-1]] == breaks[self.starts[1:]]) & (self.owner[:-1] == self.owner[1:])
+        joined[: max(len(self.keys) - 1, 0)] = (breaks[self.ends[:-1]] == breaks[self.starts[1:]]) & (self.owner[:-1] == self.owner[1:])
         room, open_end = np.zeros(len(self.keys), dtype=np.int64), np.ones(len(self.keys), dtype=bool)
         for k in range(MAX_WORDS - 1):
             open_end &= joined[k : k + len(self.keys)]
@@ -236,15 +236,15 @@ def mine_collocations(docs: DataFrame, min_count: int = MIN_COUNT, per_language:
     phrases = stored(phrase_counts(suffix_groups(docs, groups, frequent), frequent, min_count), "phrases")
     scored = stored(score_phrases(phrases, words.where(F.col("n") >= min_count)), "scored-phrases")
 
-    # All phrases that may be among the best, ties included: first within small shares of a language.
-    best = Window.partitionBy("lang", "share").orderBy(F.desc("score"), F.desc("n"))
-    likely = scored.withColumn("share", F.pmod(F.hash(*_KEYS), F.lit(64)))
-    for share in ("share", F.lit(0)):
-        likely = likely.withColumn("share", F.col(share) if isinstance(share, str) else share).withColumn("place", F.rank().over(best)).where(F.col("place") <= per_language)
+    # All phrases that may be among the best, ties included: first within shares of a language, then of all.
+    order = [F.desc("score"), F.desc("n")]
+    share = Window.partitionBy("lang", F.pmod(F.hash(*_KEYS), F.lit(64))).orderBy(*order)
+    likely = scored.withColumn("place", F.rank().over(share)).where(F.col("place") <= per_language)
+    likely = likely.withColumn("place", F.rank().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("place") <= per_language)
     spelled = likely.select("*", F.posexplode(F.array(*_KEYS)).alias("at", "key")).where(F.col("key") != 0)
     spelled = spelled.join(words.select("key", "word"), "key").groupBy("lang", *_KEYS, F.col("n").alias("a"), "l", "r", "score")
     phrase = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda word: word["word"]), " ")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = spelled.agg(phrase.alias("phrase")).withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= per_language)
+    final = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    ranked = spelled.agg(phrase.alias("phrase")).withColumn("rank", F.row_number().over(final).cast("long")).where(F.col("rank") <= per_language)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscope.llm import bpe, decontamination, html_text, language_id, language_model, near_duplicates, periodic_runs, quality, secrets, source_mix, token_store, toxicity
+from shelfscope.llm import bpe, collocations, decontamination, html_text, language_id, language_model, near_duplicates, periodic_runs, quality, secrets, source_mix, token_store, toxicity
 from shelfscope.sources import tables
 
 
@@ -127,3 +127,8 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tables.read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     mixed = source_mix.mix_documents(docs, source_curriculum(docs))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the phrases of each language whose words stand together most."""
+    return collocations.mine_collocations(tables.read_table(spark, data_dir, "documents"))
