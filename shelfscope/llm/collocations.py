@@ -4,10 +4,10 @@ All phrases of up to four words are counted in a suffix tree cut off at that dep
 The tree is too large for one machine, so it is partitioned by prefixes: the suffixes
 that start with one word form a group, small groups are put together, and where a
 word is so frequent that its suffixes pass the budget of a group, the prefix is made
-longer until it holds a rarer word.  Each group is built on its own from its sorted
+longer by the next word, and so on.  Each group is built on its own from its sorted
 suffixes, which are the leaves; the count of an inner node is the sum of its leaves.
-Above the prefixes of frequent words the tree is spread over several groups, and
-the counts of these few nodes are added up at the end.
+Above the longer prefixes the tree is spread over several groups, and the counts of
+these few nodes are added up at the end.
 
 A word is known by a hash of its language and letters until the best phrases are found.
 """
@@ -29,10 +29,12 @@ MIN_COUNT = 30
 # A part of a longer phrase is dropped if the phrase makes up this percentage of it.
 CONTAINED_PERCENT = 80
 PER_LANGUAGE = 2000
-# Suffixes that one group of prefixes holds, about: some 100 MB while it is built.
-GROUP_SUFFIXES = 1 << 20
+# Suffixes that one group of prefixes holds, about: some 50 MB while it is built.
+GROUP_SUFFIXES = 1 << 18
+# A word more makes a prefix rarer by this factor at least, for all that is known before counting.
+RARER_BY_WORD = 4
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _U64 = np.uint64
 _STEP = _U64(0x9E3779B97F4A7C15)
 # Pieces of text end at these characters, words also at spaces and tabs.
@@ -84,8 +86,20 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
 
 
-def _is_frequent(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    return np.isin(keys, frequent) if len(frequent) else np.zeros(len(keys), dtype=bool)
+class FrequentWords:
+    """How far the prefixes that start with frequent words reach: a word of level k makes prefixes of up to k words longer."""
+
+    def __init__(self, words: DataFrame, group_suffixes: int) -> None:
+        # Fewer rows than there are groups.
+        rows = sorted((row.key, row.n) for row in words.where(F.col("n") > group_suffixes).select("key", "n").collect())
+        self.keys = np.array([key for key, _ in rows], dtype=np.int64)
+        self.levels = np.array([1 + sum(n > group_suffixes * RARER_BY_WORD**k for k in range(1, MAX_WORDS)) for _, n in rows], dtype=np.int64)
+
+    def level(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(keys), dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.levels[at], 0)
 
 
 def _merged(leaves: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -100,10 +114,9 @@ def _merged(leaves: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     return leaves, starts
 
 
-def suffix_groups(docs: DataFrame, groups: int, frequent: np.ndarray) -> DataFrame:
+def suffix_groups(docs: DataFrame, groups: int, frequent: FrequentWords) -> DataFrame:
     """The suffixes of all pieces, cut off at four words: ``part`` and the packed ``leaves`` of each slice in it.
 
-    ``frequent`` holds the keys of words whose suffixes are spread over several groups.
     Suffixes of one word are left out, since words are counted already."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,15 +127,17 @@ def suffix_groups(docs: DataFrame, groups: int, frequent: np.ndarray) -> DataFra
             if not len(at):
                 continue
             padded = np.append(words.keys, np.zeros(MAX_WORDS, dtype=_U64))
-            spread = np.append(_is_frequent(words.keys.view(np.int64), frequent), np.zeros(MAX_WORDS, dtype=bool))
+            levels = np.append(frequent.level(words.keys.view(np.int64)), np.zeros(MAX_WORDS, dtype=np.int64))
             columns, prefix, whole, longer = [], np.zeros(len(at), dtype=_U64), np.zeros(len(at), dtype=_U64), np.ones(len(at), dtype=bool)
+            level = np.full(len(at), MAX_WORDS)
             for k in range(MAX_WORDS):
                 column = np.where(room[at] >= k, padded[at + k], _U64(0))
                 whole = mix(whole * _STEP + column)
                 prefix = np.where(longer, whole, prefix)
-                longer &= spread[at + k] & (room[at] >= k)
+                level = np.minimum(level, np.where(room[at] >= k, levels[at + k], 0))
+                longer = level > k
                 columns.append(column)
-            # Suffixes of frequent words alone may go anywhere: none of their nodes is complete in one group.
+            # Suffixes of very frequent words alone may go anywhere: none of their nodes is complete in one group.
             part = (prefix + longer * _U64(number)) % _U64(groups)
             order = np.lexsort((whole, part))
             part, whole = part[order], whole[order]
@@ -153,18 +168,18 @@ def _unpack(packed: bytes) -> np.ndarray:
     return leaves
 
 
-def phrase_counts(suffixes: DataFrame, frequent: np.ndarray, min_count: int = MIN_COUNT) -> DataFrame:
+def phrase_counts(suffixes: DataFrame, frequent: FrequentWords, min_count: int = MIN_COUNT) -> DataFrame:
     """``w1`` to ``w4`` (0 beyond the phrase) and ``n`` of every phrase of two words or more with ``min_count`` occurrences."""
 
     def build(table: pa.Table) -> pa.Table:
         leaves, starts = _merged(np.concatenate([_unpack(packed.as_py()) for packed in table.column("leaves")]))
         nodes = []
-        spread = _is_frequent(leaves["w1"], frequent)
+        level = frequent.level(leaves["w1"])
         for depth in range(2, MAX_WORDS + 1):
             name, first = _KEYS[depth - 1], starts[depth - 1]
-            spread &= _is_frequent(leaves[name], frequent)
+            level = np.minimum(level, frequent.level(leaves[name]))
             total = np.add.reduceat(leaves["n"], first)
-            kept = (leaves[name][first] != 0) & ((total >= min_count) | spread[first])
+            kept = (leaves[name][first] != 0) & ((total >= min_count) | (level[first] >= depth))
             node = leaves[first[kept]]
             node["n"] = total[kept]
             for deeper in _KEYS[depth:]:
@@ -231,8 +246,7 @@ def mine_collocations(docs: DataFrame, min_count: int = MIN_COUNT, per_language:
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     words = stored(count_words(docs), "words")
     groups = 1 + (words.agg(F.sum("n")).first()[0] or 0) // group_suffixes
-    # There are fewer of these than groups.
-    frequent = np.array([row.key for row in words.where(F.col("n") > group_suffixes).select("key").collect()], dtype=np.int64)
+    frequent = FrequentWords(words, group_suffixes)
     phrases = stored(phrase_counts(suffix_groups(docs, groups, frequent), frequent, min_count), "phrases")
     scored = stored(score_phrases(phrases, words.where(F.col("n") >= min_count)), "scored-phrases")
 

@@ -52,7 +52,7 @@ def rows_of(spark):
     return rows, spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(5)
 
 
-@pytest.mark.parametrize("group_suffixes", [40, 700, 1 << 20])
+@pytest.mark.parametrize("group_suffixes", [10, 100, 1 << 20])
 def test_phrases_equal_plain_counts(spark, monkeypatch, group_suffixes):
     monkeypatch.setattr(collocations, "_SLICE_BYTES", 5000)
     rows, docs = rows_of(spark)
