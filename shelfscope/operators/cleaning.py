@@ -66,13 +66,24 @@ def drop_incomplete(df: DataFrame, required=REVIEW_REQUIRED, rating: str = "rati
     return df.filter(cond)
 
 
-def clean_reviews(landed: DataFrame) -> DataFrame:
+# Texts that landing wrote for missing values.
+MISSING_TOKENS = ("None", "nan")
+
+
+def null_tokens(df: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
+    """All-string records in which every value that is exactly one of ``tokens`` is NULL."""
+    return df.select(*[F.when(~F.col(f"`{c}`").isin(*tokens), F.col(f"`{c}`")).alias(c) for c in df.columns]) if tokens else df
+
+
+def clean_reviews(landed: DataFrame, missing: tuple[str, ...] = ()) -> DataFrame:
     """Type landed all-string reviews and drop those lacking user, item or rating.
 
     rating becomes a float (NaN and unreadable rows are dropped), helpful_vote
     an int cut toward zero, verified_purchase a never-NULL boolean, timestamp
     a whole-second timestamp from epoch milliseconds; NULL titles and texts
-    become ``""``.  Other columns pass through unchanged."""
+    become ``""``.  Other columns pass through unchanged.  Texts named in
+    ``missing`` count as NULL in every column."""
+    landed = null_tokens(landed, missing)
     typed = {
         "rating": parsing.lenient_float(F.col("rating")),
         "helpful_vote": parsing.truncated_int(F.col("helpful_vote")),
@@ -89,12 +100,17 @@ def clean_items(
     landed: DataFrame,
     features_max_chars: int = FEATURES_MAX_CHARS,
     description_max_chars: int = DESCRIPTION_MAX_CHARS,
+    missing: tuple[str, ...] = (),
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Turn landed all-string item metadata into the ten-column item table.
 
     Numbers are parsed leniently (rating_number rounded), list texts lose
     their brackets and quotes, features and description are cut after
-    stripping, and ``combined_text`` joins the four clean texts with spaces."""
+    stripping, and ``combined_text`` joins the four clean texts with spaces.
+    Texts named in ``missing`` count as NULL in every column, and the columns
+    named in ``keep`` pass through behind the ten."""
+    landed = null_tokens(landed, missing)
     clean_title = text.strip_list_syntax(F.col("title"))
     clean_categories = text.strip_list_syntax(F.col("categories"))
     clean_features = text.truncate_text(text.strip_list_syntax(F.col("features")), features_max_chars)
@@ -111,8 +127,9 @@ def clean_items(
         clean_categories.alias("clean_categories"),
         clean_features.alias("clean_features"),
         clean_description.alias("clean_description"),
+        *keep,
     )
-    return stage.withColumn(
+    table = stage.withColumn(
         "combined_text",
         text.combine_text(
             F.col("clean_title"),
@@ -121,6 +138,20 @@ def clean_items(
             F.col("clean_description"),
         ),
     )
+    return table.select(*CLEAN_ITEM_COLUMNS, *keep) if keep else table
+
+
+def best_item_records(items: DataFrame) -> DataFrame:
+    """One record for each item: its clean title, store and price.
+
+    Of several records of an item the one with the most ratings counts, then the
+    highest price, then the last title and store in code point order; NULL comes
+    last.  The best record is a maximum, so nothing is sorted and each task sends
+    one record per item at most."""
+    best = F.max(F.struct("rating_number", "price", "clean_title", "store"))
+    return items.groupBy("parent_asin").agg(best.alias("best")).select(
+        "parent_asin", F.col("best.clean_title").alias("item_title"), "best.store", "best.price"
+    )
 
 
 def clean_titles(items: DataFrame) -> DataFrame:

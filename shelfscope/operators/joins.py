@@ -47,12 +47,12 @@ def skew_aware_join(
 ) -> DataFrame:
     """``big.join(small, key, how)`` with the rows of hot keys of ``big`` dealt over ``parts`` tasks.
 
-    ``how`` is ``inner`` or ``left_semi``.  A row's part follows from its
+    ``how`` is ``inner``, ``left`` or ``left_semi``.  A row's part follows from its
     values, so a repeated task deals it alike.  The result has the same rows
     as the plain join.  ``hot`` may pass the hot keys when they are already
     known (for example from counts the caller has anyway)."""
-    if how not in ("inner", "left_semi"):
-        raise ValueError("skew_aware_join supports inner and left_semi joins")
+    if how not in ("inner", "left", "left_semi"):
+        raise ValueError("skew_aware_join supports inner, left and left_semi joins")
     hot = F.broadcast((hot_keys(big, key, hot_share) if hot is None else hot).withColumn("_hot", F.lit(True)))
     part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(parts)).cast("int")
     dealt = big.join(hot, key, "left").withColumn("_part", F.when(F.col("_hot"), part).otherwise(0)).drop("_hot")
