@@ -41,7 +41,7 @@ def _power(kind: str, n: int) -> np.ndarray:
         factors = np.full(max(n, 2 * SLICE_BYTES), step, dtype=_U64)
         factors[0] = 1
         have = np.cumprod(factors, dtype=_U64)
-        if n <= 5 * SLICE_BYTES:
+        if n <= 2 * SLICE_BYTES:
             _powers[kind] = have
     return have[:n]
 

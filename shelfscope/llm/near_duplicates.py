@@ -9,9 +9,10 @@ share with a probability equal to their weighted Jaccard similarity.
 Documents that agree on a band of slots meet in a bucket.  The exact similarity of
 two texts decides whether they are linked, and connected links form a class.  Only
 links between classes matter, so most pairs of a large bucket need no comparison:
-first each document is compared with the bucket's first and last one, then with the
-one that meets most others, such as the original of many edited copies.  At last
-every two documents of a bucket that are still in different classes are compared.
+first each document is compared with the bucket's first and last one.  Where a bucket
+then still holds several classes, the documents outside its largest class are compared
+with all of its documents, in blocks that bring each text to a task once, and not once
+for each pair.  A task returns only as many links as it takes to join its classes.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.flat_text import PLAIN_WORDS, flat_text, mix, slices, span_hashes, window_hashes
@@ -30,10 +32,11 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 26
 BAND_SLOTS = 5
-# Documents of a bucket that one task compares with as many others, about.
-BLOCK_DOCUMENTS = 500
+# Documents of a bucket, and five-word runs in them, that one task compares with as many others, about.
+BLOCK_DOCUMENTS = 1000
+BLOCK_RUNS = 250_000
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _U64 = np.uint64
 _STEP, _PLACE = _U64(0x9E3779B97F4A7C15), _U64(0xC2B2AE3D27D4EB4F)
 
@@ -127,39 +130,109 @@ def _fitting(pairs: DataFrame, similarity: float) -> DataFrame:
 
 
 def divided_buckets(sketches: DataFrame, classes: DataFrame) -> DataFrame:
-    """``band``, ``key`` and ``own`` (id, size and class) of each document in the buckets that hold several classes."""
+    """``band``, ``key``, ``doc_id``, ``size`` and ``class_id`` of each document in the buckets that hold several classes.
+
+    Buckets of up to three documents are left out: there everyone has met the first and the last one."""
     spark = sketches.sparkSession
     owned = sketches.join(classes, sketches["doc_id"] == classes["id"], "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    rows = owned.select(F.struct("doc_id", "size", "class_id").alias("own"), F.posexplode("bands").alias("band", "key"))
-    divided = rows.groupBy("band", "key").agg(F.min("own.class_id").alias("low"), F.max("own.class_id").alias("high")).where(F.col("low") < F.col("high"))
+    rows = owned.select("doc_id", "size", "class_id", F.posexplode("bands").alias("band", "key"))
+    crowds = rows.groupBy("band", "key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.count("*").alias("n"))
     path, members_path = (tables.fresh_output_path(spark, name) for name in ("divided-buckets", "bucket-members"))
-    tables.write_parquet(divided.select("band", "key"), path)
+    tables.write_parquet(crowds.where((F.col("low") < F.col("high")) & (F.col("n") > 3)).select("band", "key"), path)
     tables.write_parquet(rows.join(tables.read_parquet(spark, path), ["band", "key"], "left_semi"), members_path)
     return tables.read_parquet(spark, members_path)
 
 
-def links_to_hubs(members: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs of each document with the one of its bucket that meets most others in all its buckets."""
-    crowds = members.groupBy("band", "key").agg(F.count("*").alias("n"))
-    met = members.join(crowds, ["band", "key"]).groupBy("own").agg(F.sum("n").alias("met"))
-    hubs = members.join(met, "own").groupBy("band", "key").agg(F.max(F.struct("met", "own")).alias("hub")).select("band", "key", F.col("hub.own").alias("other"))
-    return _fitting(members.join(hubs, ["band", "key"]).where(F.col("own.class_id") != F.col("other.class_id")), similarity)
+def _blocks(documents: Column, runs: Column) -> Column:
+    return F.greatest(F.ceil(documents / BLOCK_DOCUMENTS), F.ceil(runs / BLOCK_RUNS), F.lit(1)).cast("int")
 
 
-def links_between_classes(members: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """All pairs of documents that share a bucket but no class.
+def comparison_cells(members: DataFrame) -> DataFrame:
+    """Deal the documents of each bucket into cells (``band``, ``key``, ``row``, ``column``) that compare ``outside`` ones with others.
 
-    One of the two is outside the bucket's largest class.  Both sides of a large
-    bucket are cut into parts, and each two parts meet on their own."""
+    ``outside`` are the documents that are not in the bucket's largest class.  Each of
+    their blocks meets each block of all documents in one cell."""
     spark = members.sparkSession
-    path = tables.fresh_output_path(spark, "bucket-classes")
-    sizes = members.groupBy("band", "key", F.col("own.class_id").alias("class_id")).agg(F.count("*").alias("n"))
-    tables.write_parquet(sizes.groupBy("band", "key").agg(F.max(F.struct("n", "class_id")).alias("largest"), F.ceil(F.sum("n") / BLOCK_DOCUMENTS).cast("int").alias("parts")), path)
-    placed = members.join(tables.read_parquet(spark, path), ["band", "key"]).withColumn("part", F.pmod(F.hash("own.doc_id"), "parts"))
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    outside = placed.where(F.col("own.class_id") != F.col("largest.class_id")).select("band", "key", "own", F.col("part").alias("row"), every_part.alias("column"))
-    others = placed.select("band", "key", F.col("own").alias("other"), every_part.alias("row"), F.col("part").alias("column"))
-    return _fitting(outside.join(others, ["band", "key", "row", "column"]).where(F.col("own.class_id") != F.col("other.class_id")), similarity)
+    path = tables.fresh_output_path(spark, "bucket-blocks")
+    sizes = members.groupBy("band", "key", "class_id").agg(F.count("*").alias("n"), F.sum("size").alias("runs"))
+    buckets = sizes.groupBy("band", "key").agg(F.max(F.struct("n", "class_id", "runs")).alias("largest"), F.sum("n").alias("n"), F.sum("runs").alias("runs"))
+    rows = _blocks(F.col("n") - F.col("largest.n"), F.col("runs") - F.col("largest.runs"))
+    tables.write_parquet(buckets.select("band", "key", "largest.class_id", rows.alias("rows"), _blocks(F.col("n"), F.col("runs")).alias("columns")).withColumnRenamed("class_id", "largest"), path)
+    placed = members.join(tables.read_parquet(spark, path), ["band", "key"])
+    own = F.hash("doc_id")
+    outside = placed.where(F.col("class_id") != F.col("largest")).withColumn("row", F.pmod(own, "rows")).withColumn("column", F.explode(F.sequence(F.lit(0), F.col("columns") - 1)))
+    everyone = placed.withColumn("column", F.pmod(own, "columns")).withColumn("row", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
+    return outside.withColumn("outside", F.lit(True)).unionByName(everyone.withColumn("outside", F.lit(False))).drop("largest", "rows", "columns", "size")
+
+
+def _counted_runs(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of each text, repeated ones numbered so that all differ, their text, and the number of runs of each text."""
+    runs, owners, sizes, first = [], [], [], 0
+    for batch in slices(iter(pa.table({"text": column}).to_batches()), "text", _SLICE_BYTES):
+        run, owner, times, _ = shingles(batch.column("text"))
+        number = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        runs.append(mix(np.repeat(run, times) + number.astype(_U64) * _STEP))
+        owners.append(np.repeat(owner, times) + first)
+        sizes.append(np.bincount(owner, weights=times, minlength=batch.num_rows))
+        first += batch.num_rows
+    return np.concatenate(runs), np.concatenate(owners), np.concatenate(sizes)
+
+
+def similarities(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    """The weighted Jaccard similarity of every text on the left with every text on the right."""
+    (x, x_owner, x_size), (y, y_owner, y_size) = _counted_runs(left), _counted_runs(right)
+    common = np.intersect1d(x, y)
+    shared = np.zeros((len(x_size), len(y_size)), dtype=np.float32)
+    sides = []
+    for runs, owner in ((x, x_owner), (y, y_owner)):
+        known = np.flatnonzero(np.isin(runs, common))
+        place = np.searchsorted(common, runs[known])
+        order = np.argsort(place)
+        sides.append((place[order], owner[known][order]))
+    for low in range(0, len(common), 2048):
+        held = []
+        for (place, owner), size in zip(sides, (x_size, y_size), strict=True):
+            start, end = np.searchsorted(place, [low, low + 2048])
+            marks = np.zeros((len(size), 2048), dtype=np.float32)
+            marks[owner[start:end], place[start:end] - low] = 1
+            held.append(marks)
+        shared += held[0] @ held[1].T
+    return shared / np.maximum(x_size[:, None] + y_size[None, :] - shared, 1)
+
+
+def joining_links(alike: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """Marked pairs (row, column) that join the classes ``left`` of the rows and ``right`` of the columns as far as all marks do."""
+    names, classes = np.unique(np.concatenate([left, right]), return_inverse=True)
+    own, other = classes[: len(left)], classes[len(left) :]
+    root, links = np.arange(len(names)), []
+    while True:
+        open_pairs = alike & (root[own][:, None] != root[other][None, :])
+        rows = np.flatnonzero(open_pairs.any(axis=1))
+        if not len(rows):
+            return links
+        for row, column in zip(rows.tolist(), open_pairs[rows].argmax(axis=1).tolist(), strict=True):
+            a, b = root[own[row]], root[other[column]]
+            if a != b:
+                root[root == max(a, b)] = min(a, b)
+                links.append((row, column))
+
+
+def links_between_classes(members: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs ``a`` < ``b`` of alike documents that join all classes which alike documents of one bucket can join."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    cells = comparison_cells(members).join(texts, F.col("doc_id") == F.col("id")).drop("id")
+
+    def compare(cell: pa.Table) -> pa.Table:
+        outside, everyone = cell.filter(cell.column("outside")), cell.filter(pa.compute.invert(cell.column("outside")))
+        links = []
+        if outside.num_rows and everyone.num_rows:
+            alike = similarities(outside.column("text"), everyone.column("text")) >= similarity
+            ids = [side.column("doc_id").to_numpy() for side in (outside, everyone)]
+            links = [sorted((ids[0][row], ids[1][column])) for row, column in joining_links(alike, *(side.column("class_id").to_numpy() for side in (outside, everyone)))]
+        pairs = np.array(links, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return cells.groupBy("band", "key", "row", "column").applyInArrow(compare, "a long, b long")
 
 
 def overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -234,12 +307,11 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     firsts = tables.read_parquet(spark, first_path)
     distinct = worded.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     classes = connected_classes(verify_links(candidate_links(distinct, similarity), docs, similarity))
-    for find_links in (links_to_hubs, links_between_classes):
-        links_path = tables.fresh_output_path(spark, "verified-links")
-        tables.write_parquet(verify_links(find_links(divided_buckets(distinct, classes), similarity), docs, similarity), links_path)
-        links = tables.read_parquet(spark, links_path)
-        if not links.isEmpty():
-            classes = connected_classes(links.unionByName(classes.select(F.col("class_id").alias("a"), F.col("id").alias("b"))))
+    links_path = tables.fresh_output_path(spark, "verified-links")
+    tables.write_parquet(links_between_classes(divided_buckets(distinct, classes), docs, similarity), links_path)
+    links = tables.read_parquet(spark, links_path)
+    if not links.isEmpty():
+        classes = connected_classes(links.unionByName(classes.select(F.col("class_id").alias("a"), F.col("id").alias("b"))))
     owned = firsts.join(classes, firsts["first_id"] == classes["id"], "left").select("content", "size", F.coalesce("class_id", "first_id").alias("class_id"))
     alone = F.when(F.col("size") > 0, F.col("class_id"))
     return sketches.select("doc_id", "content", "size").join(owned, ["content", "size"], "left").select("doc_id", F.coalesce(alone, "doc_id").alias("class_id"))
