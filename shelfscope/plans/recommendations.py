@@ -303,6 +303,23 @@ def lsh_recall_against_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SIMILAR_ITEM_DECIMALS = 6
+
+
+def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item up to ten other items whose texts are most alike, written as Parquet.
+
+    Item vectors take the place of the users, so the same join finds the pairs closer
+    than 1.0.  Of an item's several vectors the nearest counts."""
+    docs = SimilarityInputs(spark, data_dir, with_profiles=False).docs
+    items = docs.select(F.col("doc_id").alias("item_key"), F.col("parent_asin").alias("user_id"), "entries")
+    pairs = similarity.similar_pairs(items, docs, user_key="item_key").where(F.col("user_id") != F.col("parent_asin"))
+    nearest = similarity.nearest_per_item(pairs).withColumn("distance", F.round("distance", SIMILAR_ITEM_DECIMALS))
+    path = fresh_output_path(spark, "similar_items")
+    write_parquet(similarity.top_k(nearest).select(F.col("user_id").alias("parent_asin"), "rank", F.col("item").alias("similar_item"), "distance"), path)
+    return spark.read.parquet(path)
+
+
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users have a profile, a non-zero profile, and a list; list lengths."""
     inputs = SimilarityInputs(spark, data_dir)
