@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -27,12 +28,25 @@ from shelfscope.llm.flat_text import SPACED_WORDS, flat_text, slices
 # Pages, the first by a hash of their id, that the network is trained on, and layouts composed from them.
 TRAINING_PAGES = 200
 COMPOSED_PAGES = 1_500
-
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# Longer pages are trained on in stretches of this many blocks.
+TRAINED_BLOCKS = 200
+
+# A quote opens a value only after "=".  It was never closed if the next one stands after "=", too, with a tag's end between them.
+# Nothing here is read twice, so that broken markup takes no longer.
+_VALUE = r"=(?:\s*+(?:\"(?:[^\">]*+\"|[^\"]*+(?<!=)\")|'(?:[^'>]*+'|[^']*+(?<!=)')))?+"
+_OTHER_TOKENS = r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+_TOKEN = re.compile(rf"{_OTHER_TOKENS}|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|{_VALUE})*+)(>?)", re.S)
+_UNQUOTED_TOKEN = re.compile(rf"{_OTHER_TOKENS}|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(>?)", re.S)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NAME_PARTS = re.compile(r"[a-zA-Z]+")
-_HIDDEN = {"script", "style", "noscript", "template", "title", "head", "svg", "iframe", "object", "textarea", "select", "button"}
-_INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+# Their content is no markup and ends at their end tag alone.
+_RAW = {"script", "style", "noscript", "title", "iframe", "textarea"}
+# Hidden up to their end tag, if they have one.
+_SKIPPED = {"template", "object"}
+# Hidden, too, but hold no paragraphs or sections: one of those ends a control that was left open.
+_CONTROLS = {"svg", "select", "button"}
+_ENDS_CONTROLS = {"article", "aside", "body", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "main", "nav", "p", "section", "table"}
+_INLINE = {*_CONTROLS, "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
@@ -64,66 +78,109 @@ class Block:
     linked: float
 
 
-def page_blocks(html: str) -> list[Block]:
-    """The visible text blocks of a page in page order, character references decoded and white space collapsed."""
-    stack: list[tuple[str, tuple[str, ...]]] = []
-    blocks: list[Block] = []
-    parts: list[str] = []
-    at = linked = links = 0
-
-    def finish() -> None:
-        nonlocal linked
-        if parts:
-            raw = "".join(parts)
-            parts.clear()
+class _Page:
+    """The open elements of a page while it is read, and its blocks so far."""
+
+    def __init__(self) -> None:
+        self.blocks: list[Block] = []
+        self.stack: list[tuple[str, tuple[str, ...]]] = []
+        self.open: Counter[str] = Counter()
+        self.above: Counter[str] = Counter()
+        self.parts: list[str] = []
+        self.linked = 0
+        # Where in the stack the outermost open control is.
+        self.control: int | None = None
+
+    def add(self, text: str) -> None:
+        if self.control is None:
+            self.parts.append(text)
+            self.linked += len(text) * (self.open["a"] > 0)
+
+    def finish(self) -> None:
+        if self.parts:
+            raw = "".join(self.parts)
+            self.parts.clear()
             if text := " ".join(unescape(raw).split()):
-                blocks.append(Block(text, tuple(name for tag, names in stack if tag not in _INLINE for name in names), min(1.0, linked / len(raw))))
-        linked = 0
+                self.blocks.append(Block(text, tuple(self.above), min(1.0, self.linked / len(raw))))
+        self.linked = 0
+
+    def start(self, tag: str, names: tuple[str, ...]) -> None:
+        if tag in _CONTROLS and self.control is None:
+            self.control = len(self.stack)
+        self.stack.append((tag, names))
+        self.open[tag] += 1
+        if tag not in _INLINE:
+            self.above.update(names)
+
+    def end(self, place: int) -> None:
+        """Close all elements from ``place`` in the stack on."""
+        if any(tag not in _INLINE for tag, _ in self.stack[place : self.control]):
+            self.finish()
+        for tag, names in self.stack[place:]:
+            self.open[tag] -= 1
+            for name in names if tag not in _INLINE else ():
+                self.above[name] -= 1
+                if not self.above[name]:
+                    del self.above[name]
+        del self.stack[place:]
+        if self.control is not None and self.control >= place:
+            self.control = None
+
+    def end_last(self, tag: str, through: Callable[[str], bool] = lambda tag: True) -> None:
+        """Close the innermost ``tag``, if it is open and only tags that ``through`` accepts are inside it."""
+        if self.open[tag]:
+            for place in range(len(self.stack) - 1, -1, -1):
+                if self.stack[place][0] == tag:
+                    self.end(place)
+                    return
+                if not through(self.stack[place][0]):
+                    return
 
-    def close(place: int) -> None:
-        nonlocal links
-        links -= sum(tag == "a" for tag, _ in stack[place:])
-        if any(tag not in _INLINE for tag, _ in stack[place:]):
-            finish()
-        del stack[place:]
 
+def page_blocks(html: str) -> list[Block]:
+    """The visible text blocks of a page in page order, character references decoded and white space collapsed.
+
+    Broken markup is read as browsers do, but a quote, control or object that is
+    never closed hides no text after it."""
+    page, at, token = _Page(), 0, _TOKEN
+    never_closed: set[str] = set()
     html = html.replace("\0", "")
-    while (match := _TOKEN.search(html, at)) is not None:
+    while (match := token.search(html, at)) is not None:
+        closing, tag, attributes, end = match.groups()
+        if tag and not end and token is _TOKEN and ">" in attributes:
+            # The quotes of this tag never come right: from here on tags end at the next ">".
+            token = _UNQUOTED_TOKEN
+            continue
         if match.start() > at:
-            parts.append(html[at : match.start()])
-            linked += (match.start() - at) * (links > 0)
+            page.add(html[at : match.start()])
         at = match.end()
-        closing, tag, attributes = match.groups()
         if not tag:
             continue
         tag = tag.lower()
         if closing:
-            place = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-            if place is not None:
-                close(place)
-            continue
-        if tag in _HIDDEN:
-            if tag != "head" and not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
-            continue
-        if tag == "br":
-            parts.append(" ")
-        elif tag not in _INLINE:
-            if tag in _CLOSED_BY_NEXT:
-                for k in range(len(stack) - 1, -1, -1):
-                    if stack[k][0] == tag:
-                        close(k)
-                        break
-                    if stack[k][0] not in _INLINE:
-                        break
-            finish()
-        if tag not in _EMPTY and not attributes.endswith("/"):
-            stack.append((tag, _tag_names(tag, attributes)))
-            links += tag == "a"
-    parts.append(html[at:])
-    finish()
-    return blocks
+            page.end_last(tag)
+        elif tag in _RAW or tag in _SKIPPED:
+            closed = None if tag in never_closed else re.compile(rf"</{tag}\s*>", re.I).search(html, at)
+            if closed:
+                at = closed.end()
+            elif tag in _RAW:
+                at = len(html)
+            else:
+                never_closed.add(tag)
+        else:
+            if page.control is not None and tag in _ENDS_CONTROLS:
+                page.end(page.control)
+            if tag == "br":
+                page.add(" ")
+            elif tag not in _INLINE and page.control is None:
+                if tag in _CLOSED_BY_NEXT:
+                    page.end_last(tag, _INLINE.__contains__)
+                page.finish()
+            if tag not in _EMPTY and not attributes.endswith("/"):
+                page.start(tag, _tag_names(tag, attributes))
+    page.add(html[at:])
+    page.finish()
+    return page.blocks
 
 
 @lru_cache(100_000)
@@ -290,11 +347,15 @@ def _composed_page(rng: np.random.Generator, texts: list[str]) -> list[tuple[Blo
 
 
 def learn_labeller(pages: DataFrame) -> BlockLabeller:
-    """Train on the first ``TRAINING_PAGES`` rows of ``pages`` by a hash of their id, and on layouts composed from them."""
-    sample = [page_blocks(row.html) for row in pages.where(F.col("html").isNotNull()).select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES).collect()]
+    """Train on the first ``TRAINING_PAGES`` pages by a hash of their id, and on layouts composed from them."""
+    filled = pages.where(F.col("html").isNotNull() & F.col("page_id").isNotNull())
+    order = F.xxhash64("page_id"), F.col("page_id")
+    # The ids are chosen first, so that only the pages of the sample are sent to the driver.
+    chosen = [row.page_id for row in filled.select("page_id").distinct().orderBy(*order).limit(TRAINING_PAGES).collect()]
+    sample = [page_blocks(row.html) for row in filled.where(F.col("page_id").isin(chosen)).groupBy("page_id").agg(F.min("html").alias("html")).orderBy(*order).collect()]
     texts = [block.text for page in sample for block in page] or ["text"]
     rng = np.random.default_rng(3)
-    made = [[(block, _named_label(block)) for block in page] for page in sample if page and len(page) <= 200]
+    made = [[(block, _named_label(block)) for block in page] for whole in sample for at in range(0, len(whole), TRAINED_BLOCKS) for page in [whole[at : at + TRAINED_BLOCKS]]]
     made += [_composed_page(rng, texts) for _ in range(COMPOSED_PAGES)]
     labeller = BlockLabeller()
     labeller.fit([(block_vectors([block for block, _ in page]), np.array([label for _, label in page])) for page in made])
