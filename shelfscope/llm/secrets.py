@@ -32,9 +32,15 @@ WINDOW = 24
 HEX_BITS = 3.0
 MIXED_BITS = 4.0
 
-# Strings that look random but are no secrets: content hashes with a name, UUIDs, web addresses, dates and versions.
-ALLOWED = re.compile(
-    rb"(?i:(?:sha\d+|md5)[-:=].*|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?:https?|ftp|www)\b.*|.*\.(?:com|org|net|html?|png|jpe?g|gif|css|js|pdf)\b.*|[0-9.+/_=-]+|.*example.*)"
+# Longer strings are read in stretches of this many windows at once.
+STRETCH = 4096
+
+# Strings that look random but are no secrets: UUIDs, numbers with signs, and examples.
+ALLOWED = re.compile(rb"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9.+/_=-]+|.*example.*)")
+# What may stand around such strings, up to white space, quotes or brackets: web addresses without a password, and content hashes with a name.
+ALLOWED_AROUND = re.compile(
+    rb"(?i:(?:.*[^a-z0-9])?(?:(?:https?|ftp)://(?![^/]*:[^/]*@).*|(?:sha\d+|md5)[-:=][a-z0-9+/=_-]+)|(?:[a-z0-9-]+\.)+(?:com|org|net|html?|png|jpe?g|gif|css|js|pdf)(?:[/?#].*)?)[.,;:!?]*",
+    re.S,
 )
 
 _PATH = re.compile(rb"(?i:/?(?:[a-z_.-]+/)+[a-z0-9_.-]*)")
@@ -50,15 +56,21 @@ _DIGITS, _LOWER, _UPPER = b"0123456789", bytes(range(97, 123)), bytes(range(65,
 _HEX = _table(_DIGITS + b"abcdef")
 _ANY_HEX = _table(_DIGITS + b"abcdefABCDEF")
 _MIXED = _table(_DIGITS + _LOWER + _UPPER + b"+/_=-")
+_UNBROKEN = ~_table(b" \t\n\v\f\r\"'`<>()[]{}|")
 
 
 def window_entropy(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int = WINDOW) -> np.ndarray:
     """The highest Shannon entropy, in bits, of any ``width`` bytes in a row of each span.
 
-    All spans advance together by one byte a step.  Each keeps the counts of the
+    Long spans are cut into stretches that share no window and miss none.  All
+    stretches advance together by one byte a step.  Each keeps the counts of the
     bytes in its window; a step adds one byte, removes one and corrects the sum of
     ``count * log2(count)`` for those two."""
     best = np.zeros(len(starts))
+    pieces = np.maximum(1, -(-(ends - starts - width + 1) // STRETCH))
+    owner = np.repeat(np.arange(len(starts)), pieces)
+    starts = starts[owner] + STRETCH * (np.arange(len(owner)) - (np.cumsum(pieces) - pieces)[owner])
+    ends = np.minimum(ends[owner], starts + STRETCH + width - 1)
     order = np.argsort(starts - ends, kind="stable")
     starts, lengths = starts[order], (ends - starts)[order]
     weight = np.arange(width + 2, dtype=float)
@@ -79,7 +91,7 @@ def window_entropy(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width
         counts[row, new] = c + 1
         if step >= width - 1:
             np.maximum(peak[:n], np.log2(width) - total[:n] / width, out=peak[:n])
-    best[order] = peak
+    np.maximum.at(best, owner[order], peak)
     return best
 
 
@@ -107,8 +119,11 @@ def _random_strings(flat: FlatText) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = starts[both], ends[both]
     other = np.concatenate([[0], np.cumsum(~_ANY_HEX[data])])
     bits = np.where(other[ends] == other[starts], HEX_BITS, MIXED_BITS)
-    random = window_entropy(data, starts, ends) >= bits
-    strings = {k: data[starts[k] : ends[k]].tobytes() for k in np.flatnonzero(random)}
+    random = np.flatnonzero(window_entropy(data, starts, ends) >= bits)
+    first, past = flat.spans(_UNBROKEN[data])
+    around = np.searchsorted(first, starts[random], side="right") - 1
+    allowed = {k for k in np.unique(around).tolist() if ALLOWED_AROUND.fullmatch(data[first[k] : past[k]].tobytes())}
+    strings = {k: data[starts[k] : ends[k]].tobytes() for k, whole in zip(random.tolist(), around.tolist(), strict=True) if whole not in allowed}
     keep = [k for k, string in strings.items() if not (ALLOWED.fullmatch(string) or is_path(string, bits[k]))]
     return starts[keep], ends[keep]
 
