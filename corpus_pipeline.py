@@ -17,8 +17,8 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat themselves, are too short or hold little but boilerplate."""
-    return quality.keep_good_documents(docs)
+    """Drop documents that repeat themselves, are too short or hold little but boilerplate, and cut boilerplate lines out of the others."""
+    return _recounted(quality.keep_good_documents(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
