@@ -2,13 +2,15 @@
 
 A quantised count ``q`` is stored by adding the n-gram to the filter once for
 each level up to ``q``; it is read back by probing level after level until one is
-missing.  The filter has a fixed size, so every worker can hold it.  N-grams go in
-from the most frequent down, as far as the filter has room; the rest count as
-unseen.
-
-A known word's probability mixes its share of all tokens with its share after the
-previous word.  An unknown word is spelled out: its letters have probabilities of
-their own, learned from the distinct words.
+missing.  All n-grams go in, however rare, so the filter grows with the corpus.
+It reaches the workers in blocks of bounded size, one pass over the texts each.
+
+A word's probability is its share after the previous word, with the weight that the
+previous word's history earns, and its share of all tokens for the rest.  The
+probabilities of all words that can follow a word add up to 1, but for about one
+unseen pair in 10,000 that the filter takes for a seen one.  An unknown word is
+spelled out: its letters have probabilities of their own, learned from the
+distinct words.
 """
 
 from __future__ import annotations
@@ -26,264 +28,313 @@ from shelfscope.sources import tables
 
 # Every document whose id's crc32 has this remainder is held out of the counts.
 HOLD_OUT = 10
-FILTER_BYTES = 32 << 20
-# Words whose exact counts every worker holds, 16 bytes each; other words get theirs by a join.
+# The part of the filter that a worker holds at once.
+BLOCK_BYTES = 128 << 20
+# Words whose exact counts every worker holds, 32 bytes each; other words have theirs in the filter.
 FREQUENT_WORDS = 1_000_000
-# Words that the next word's probability may depend on.
-CONTEXT_WORDS = 5_000
+# Weight of a word's share of all tokens: so many times the number of different words seen after the previous one.
+BACK_OFF = 1.0
 
 _SEGMENT_BYTES = 1 << 16
-_PROBES = 3
-_BITS_PER_ENTRY = 8
+# A first level that is wrongly found makes an unseen n-gram a seen one, so it is probed more often.
+_FIRST_PROBES, _PROBES = 8, 3
+_FILLED = 0.3
 _COUNTED_BYTES = 4 << 20
 _SCORED_BYTES = 4 << 20
 _U64 = np.uint64
-_PAIR, _LETTERS, _CONTEXT = (_U64(x) for x in (0x51ED270B, 0x2545F491, 0x9E6C63D0))
-_BLANKS = 5  # stand before a word's first letter; also the longest context of a letter
-# Lengths in bytes of the contexts that predict a letter, and how far each is trusted; the rest is even.
-_CONTEXTS = {_BLANKS: 0.6, 3: 0.25, 1: 0.14}
+_PAIR, _WORD, _FOLLOWED, _FOLLOWERS = (_U64(x) for x in (0x51ED270B, 0x2545F491, 0x9E6C63D0, 0x3C6EF372))
+_BLANKS = 3  # stand before a word's first letter; also the longest context of a letter
+# Lengths in bytes of the contexts that predict a letter, and how far each is trusted.
+_CONTEXTS = {_BLANKS: 0.7, 1: 0.3}
+_LETTERS, _CONTEXT_ROWS = 256, 1 << 14
 
 # The least count of each level; small counts are exact.
-LEVELS = np.unique(np.ceil(1.3 ** np.arange(150)).astype(np.float64))
-# The count that a level stands for: the geometric middle of its range.
-_MIDDLE = np.append(np.sqrt(LEVELS[:-1] * (LEVELS[1:] - 1)), LEVELS[-1])
+_STEP = 1.12
+LEVELS = np.unique(np.ceil(_STEP ** np.arange(268)))[:255]
+# The count that a level stands for: 0 for none, then the geometric middle of its range.
+COUNT_OF_LEVEL = np.concatenate([[0], np.sqrt(LEVELS[:-1] * (LEVELS[1:] - 1)), LEVELS[-1:]])
+
+
+def levels_of(counts: np.ndarray) -> np.ndarray:
+    return np.searchsorted(LEVELS, counts, side="right")
 
 
 class CountFilter:
-    """A Bloom filter of (n-gram, level) entries, in segments that hold all bits of an n-gram."""
+    """Some segments of a Bloom filter of (n-gram, level) entries; one segment holds all bits of an n-gram.
 
-    def __init__(self, segments: np.ndarray):
-        self.segments = segments
+    ``segments`` are those from number ``first`` on, of ``total``."""
+
+    def __init__(self, segments: np.ndarray, first: int, total: int):
+        self.segments, self.first, self.total = segments, first, total
 
     @staticmethod
-    def segment(keys: np.ndarray, n: int) -> np.ndarray:
-        return (keys % _U64(n)).astype(np.int64)
+    def segment(keys: np.ndarray, total: int) -> np.ndarray:
+        return (keys % _U64(total)).astype(np.int64)
 
     @staticmethod
-    def _bits(keys: np.ndarray, level: np.ndarray | int) -> Iterator[np.ndarray]:
-        entry = mix(keys + np.asarray(level, dtype=_U64) * _U64(0x9E3779B97F4A7C15))
-        for k in range(_PROBES):
-            yield ((entry >> _U64(21 * k)) & _U64(8 * _SEGMENT_BYTES - 1)).astype(np.int64)
+    def _bits(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
+        entry = mix(keys + _U64(level * 0x9E3779B97F4A7C15 % 2**64))
+        step = (entry >> _U64(32)) | _U64(1)
+        for _ in range(_PROBES if level else _FIRST_PROBES):
+            yield (entry & _U64(8 * _SEGMENT_BYTES - 1)).astype(np.int64)
+            entry = entry + step
 
     @classmethod
     def fill(cls, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The bytes of the segment that holds ``keys``."""
         bits = np.zeros(8 * _SEGMENT_BYTES, dtype=bool)
-        levels = np.searchsorted(LEVELS, counts, side="right")
+        levels = levels_of(counts)
         for level in range(int(levels.max(initial=0))):
             for bit in cls._bits(keys[levels > level], level):
                 bits[bit] = True
         return np.packbits(bits, bitorder="little")
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """About each n-gram's count; 0 for unseen ones.  Repeated n-grams are looked up once."""
-        kinds, kind = np.unique(keys, return_inverse=True)
-        return self._distinct_counts(kinds)[kind]
-
-    def _distinct_counts(self, keys: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(keys))
-        live, segment = np.arange(len(keys)), self.segment(keys, len(self.segments))
-        for level, middle in enumerate(_MIDDLE):
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each n-gram's count; 0 for unseen ones, for those of other segments and for key 0."""
+        found = np.zeros(len(keys), dtype=np.uint8)
+        asked = np.flatnonzero(keys)
+        kinds, kind = np.unique(keys[asked], return_inverse=True)
+        segment = self.segment(kinds, self.total) - self.first
+        live = np.flatnonzero((segment >= 0) & (segment < len(self.segments)))
+        level_of_kind = np.zeros(len(kinds), dtype=np.uint8)
+        for level in range(len(LEVELS)):
             hit = np.ones(len(live), dtype=bool)
-            for bit in self._bits(keys[live], level):
+            for bit in self._bits(kinds[live], level):
                 hit &= (self.segments[segment[live], bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
             live = live[hit]
             if not len(live):
                 break
-            found[live] = middle
+            level_of_kind[live] = level + 1
+        found[asked] = level_of_kind[kind]
         return found
 
 
 def tokens(column: pa.Array) -> tuple[FlatText, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The words of each text and their hashes: flat text, starts, ends, hashes and first word of each text."""
+    """The words of each text, an empty word as its end, and their hashes.
+
+    Returns the flat text, starts, ends, hashes, and the first token of each text."""
     flat = flat_text(column)
     starts, ends = flat.spans(SPACED_WORDS[flat.data])
-    return flat, starts, ends, flat.hashes(starts, ends, lower=True), flat.per_text(starts)
+    edges = flat.per_text(starts)
+    starts, ends = (np.insert(x, edges[1:], flat.bounds[1:]) for x in (starts, ends))
+    return flat, starts, ends, flat.hashes(starts, ends, lower=True), edges + np.arange(len(edges))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` and ``n``: how often each lower-case word occurs; the empty word counts the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_texts = 0
         for batch in slices(batches, "text", _COUNTED_BYTES):
             flat, starts, ends, hashes, _ = tokens(batch.column("text"))
-            n_texts += len(flat)
             _, first, n = np.unique(hashes, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([lower_strings(flat, starts[first], ends[first]), pa.array(n)], names=["word", "n"])
-        if n_texts:
-            yield pa.RecordBatch.from_arrays([pa.array([""]), pa.array([n_texts])], names=["word", "n"])
 
     return texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _spelling(words: pa.Array) -> tuple[dict[int, tuple[np.ndarray, np.ndarray]], np.ndarray]:
-    """For each length of context: keys of each letter with its context, and of the context alone.
+def _spelling(words: pa.Array) -> tuple[dict[int, np.ndarray], np.ndarray, np.ndarray]:
+    """For each length of context, the table row of each letter's context; the letters; and the word of each.
 
-    Also the word each letter belongs to.  The end of a word counts as a letter."""
+    The end of a word counts as a letter, 0."""
     flat = flat_text(words)
     lengths = np.diff(flat.bounds)
     padded = lengths + _BLANKS + 1
     at = np.cumsum(padded) - padded
-    letters = np.full(int(padded.sum()), 32, dtype=np.uint8)
+    letters = np.zeros(int(padded.sum()), dtype=np.uint8)
     letters[np.repeat(at + _BLANKS - flat.bounds[:-1], lengths) + np.arange(len(flat.data))] = flat.data
-    letters = letters.astype(_U64)
     steps = lengths + 1
-    place = np.repeat(at - (np.cumsum(steps) - steps), steps) + np.arange(int(steps.sum()))
-    keys = {}
-    for width in _CONTEXTS:
-        at = place + _BLANKS - width
-        keys[width] = window_hashes(letters, width + 1)[at] ^ _LETTERS, window_hashes(letters, width)[at] ^ _CONTEXT
-    return keys, np.repeat(np.arange(len(flat)), steps)
+    place = np.repeat(at - (np.cumsum(steps) - steps), steps) + np.arange(int(steps.sum())) + _BLANKS
+    rows = {width: (window_hashes(letters.astype(_U64) + _U64(width << 8), width)[place - width] % _U64(_CONTEXT_ROWS)).astype(np.int64) for width in _CONTEXTS}
+    return rows, letters[place].astype(np.int64), np.repeat(np.arange(len(flat)), steps)
+
 
+def letter_counts(words: DataFrame) -> np.ndarray:
+    """How often each letter follows each (hashed) context in the distinct words: a table of fixed size."""
 
-def _keyed(keys: list[np.ndarray], counts: list[np.ndarray] | None = None) -> pa.RecordBatch:
-    flat = np.concatenate(keys)
-    if counts is None:
-        flat, n = np.unique(flat, return_counts=True)
-    else:
-        n = np.concatenate(counts)
-    return pa.RecordBatch.from_arrays([pa.array(flat.view(np.int64)), pa.array(n)], names=["key", "n"])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "word"):
+            rows, letters, _ = _spelling(batch.column("word"))
+            cells, n = np.unique(np.concatenate([row * _LETTERS + letters for row in rows.values()]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], names=["cell", "n"])
+
+    found = words.select("word").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    table = np.full(_CONTEXT_ROWS * _LETTERS, 1 / _LETTERS, dtype=np.float32)
+    table[found.column("cell").to_numpy()] += found.column("n").to_numpy()
+    table = table.reshape(_CONTEXT_ROWS, _LETTERS)
+    return table / table.sum(axis=1, keepdims=True)
 
 
 def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         flat = flat_text(batch.column("word"))
-        yield _keyed([flat.hashes(flat.bounds[:-1], flat.bounds[1:])], [np.asarray(batch.column("n"))])
-
-
-def _letter_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "word"):
-        keys, _ = _spelling(batch.column("word"))
-        yield _keyed([key for pair in keys.values() for key in pair])
+        yield pa.RecordBatch.from_arrays([pa.array(flat.hashes(flat.bounds[:-1], flat.bounds[1:]).view(np.int64)), batch.column("n")], names=["key", "n"])
 
 
 def _pairs(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Key of each word after the one before it; 0 for the first word of a text."""
+    """Key of each token after the one before it; 0 for the first token of a text."""
     keys = np.zeros(len(hashes), dtype=_U64)
     keys[1:] = mix(hashes[:-1] * _U64(3) + hashes[1:]) ^ _PAIR
-    keys[edges[:-1][np.diff(edges) > 0]] = 0
+    keys[edges[:-1]] = 0
     return keys
 
 
-def pair_counts(texts: DataFrame, context) -> DataFrame:
-    """``key`` and ``n`` of each pair of neighbouring words that are both in the sorted array ``context.value``."""
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """``key``, ``before`` (key of the first word) and ``n`` of each pair of neighbouring tokens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _COUNTED_BYTES):
             _, _, _, hashes, edges = tokens(batch.column("text"))
-            common = _member(context.value, hashes)
-            keys = _pairs(hashes, edges)
-            yield _keyed([keys[1:][common[1:] & common[:-1] & (keys[1:] != 0)]])
+            keys, first, n = np.unique(_pairs(hashes, edges), return_index=True, return_counts=True)
+            real = keys != 0
+            columns = keys[real].view(np.int64), hashes[first[real] - 1].view(np.int64), n[real]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "before", "n"])
+
+    return texts.select("text").mapInArrow(count, "key long, before long, n long").groupBy("key", "before").agg(F.sum("n").alias("n"))
+
+
+def followers(pairs: DataFrame) -> DataFrame:
+    """For each word (``key``) that others follow: the sum of its pairs' counts as the filter gives them, and the number of its pairs."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, word = np.unique(np.asarray(batch.column("before")), return_inverse=True)
+            followed = np.bincount(word, weights=COUNT_OF_LEVEL[levels_of(np.asarray(batch.column("n")))], minlength=len(words))
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(followed), pa.array(np.bincount(word, minlength=len(words)))], names=["key", "followed", "followers"])
 
-    return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return pairs.select("before", "n").mapInArrow(add, "key long, followed double, followers long").groupBy("key").agg(F.sum("followed").alias("followed"), F.sum("followers").alias("followers"))
 
 
-def _member(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def _member(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each key in a sorted array, and whether it is there."""
     if not len(ordered):
-        return np.zeros(len(keys), dtype=bool)
+        return np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=bool)
     at = np.searchsorted(ordered, keys)
     at[at == len(ordered)] = 0
-    return ordered[at] == keys
+    return at, ordered[at] == keys
 
 
-def least_count(counted: DataFrame, room: int, weight: Column | None = None) -> int:
-    """The smallest count ``c`` for which the rows of count ``c`` or more have a total ``weight`` within ``room``.
+def least_count(counted: DataFrame, room: int) -> int:
+    """The smallest count ``c`` for which at most ``room`` rows have the count ``c`` or more.
 
     Counts are taken by level, so that the driver sees a row for each level only."""
     level = F.floor(F.log2("n") * 4)
-    rows = counted.groupBy(level.alias("level")).agg(F.min("n").alias("least"), F.sum(weight if weight is not None else F.lit(1)).alias("size")).collect()
-    total, least = 0, None
+    rows = counted.groupBy(level.alias("level")).agg(F.min("n").alias("least"), F.count("*").alias("size")).collect()
+    total, least = 0, max((row.least for row in rows), default=0) + 1
     for row in sorted(rows, key=lambda row: -row.level):
         total += row["size"]
         if total > room:
-            return least if least is not None else max(row.least for row in rows) + 1
+            break
         least = row.least
-    return 1
+    return least
 
 
-def build_filter(counted: DataFrame, size: int = FILTER_BYTES) -> CountFilter:
-    """The filter of an n-gram table (``key``, ``n``), made segment by segment on the executors."""
-    n = size // _SEGMENT_BYTES
-    entries = 1 + F.log("n") / F.lit(float(np.log(1.3)))
-    kept = counted.where(F.col("n") >= least_count(counted, 8 * size // _BITS_PER_ENTRY, entries))
+def store_filter(counted: DataFrame, path: str) -> int:
+    """Write the filter of an n-gram table (``key``, ``n``), one row for each segment; returns the number of segments."""
+    bits = _FIRST_PROBES + _PROBES * F.least(F.col("n") - 1, F.log("n") / F.lit(float(np.log(_STEP))))
+    filled = counted.agg(F.sum(bits)).first()[0] or 0
+    total = 1 + int(filled / -np.log(1 - _FILLED) / (8 * _SEGMENT_BYTES))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = np.asarray(batch.column("key")).view(_U64)
-            yield pa.RecordBatch.from_arrays([pa.array(CountFilter.segment(keys, n)), *batch.columns], names=["segment", "key", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(CountFilter.segment(keys, total)), *batch.columns], names=["segment", "key", "n"])
 
     def fill(table: pa.Table) -> pa.Table:
         keys, counts = (table.column(c).to_numpy() for c in ("key", "n"))
         data = CountFilter.fill(keys.view(_U64), counts).tobytes()
         return pa.table({"segment": [table.column("segment")[0].as_py()], "bits": pa.array([data], pa.binary())})
 
-    rows = kept.mapInArrow(place, "segment long, key long, n long").groupBy("segment").applyInArrow(fill, "segment long, bits binary").collect()
-    segments = np.zeros((n, _SEGMENT_BYTES), dtype=np.uint8)
-    for row in rows:
-        segments[row.segment] = np.frombuffer(row.bits, dtype=np.uint8)
-    return CountFilter(segments)
+    placed = counted.select("key", "n").mapInArrow(place, "segment long, key long, n long")
+    tables.write_parquet(placed.groupBy("segment").applyInArrow(fill, "segment long, bits binary"), path)
+    return total
+
+
+def read_filter(stored: DataFrame, first: int, end: int, total: int) -> CountFilter:
+    """The segments from ``first`` up to ``end``."""
+    segments = np.zeros((min(end, total) - first, _SEGMENT_BYTES), dtype=np.uint8)
+    for row in stored.where(F.col("segment").between(first, end - 1)).toLocalIterator():
+        segments[row.segment - first] = np.frombuffer(row.bits, dtype=np.uint8)
+    return CountFilter(segments, first, total)
 
 
 @dataclass
 class Model:
-    """What a worker needs to score texts; its size does not depend on the corpus."""
+    """What a worker needs besides the filter; its size is bounded.
+
+    ``words`` are the sorted keys of the frequent words; ``stats`` has their count,
+    the sum of their pairs' counts and the number of their pairs."""
 
-    counts: CountFilter
     words: np.ndarray
-    word_counts: np.ndarray
-    context: np.ndarray
+    stats: np.ndarray
+    letters: np.ndarray
     n: int
     distinct: int
     unknown: float
+    back_off: float = BACK_OFF
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.1) / (self.n + 0.1 * (self.distinct + 1)))
 
-    def word_scores(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
-        """Probability of each distinct word by itself."""
-        share = self.counts.counts(hashes) / self.n * (1 - self.unknown)
-        new = np.flatnonzero(share == 0)
+    def spelled(self, words: pa.Array) -> np.ndarray:
+        """Probability of each unknown word among all unknown ones."""
+        rows, letters, word = _spelling(words)
+        step = sum(trust * self.letters[rows[width], letters] for width, trust in _CONTEXTS.items())
+        return 10 ** np.maximum(np.bincount(word, weights=np.log10(step), minlength=len(words)), -290)
+
+    def queries(self, hashes: np.ndarray, edges: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+        """What each token asks the filter: its pair and, for a rare word, its count, followed and followers."""
+        keys = np.zeros((len(hashes), 4), dtype=_U64)
+        keys[:, 0] = _pairs(hashes, edges)
+        for k, salt in enumerate((_WORD, _FOLLOWED, _FOLLOWERS), 1):
+            keys[~frequent, k] = hashes[~frequent] ^ salt
+        return keys
+
+    def probabilities(self, levels: np.ndarray, at: np.ndarray, frequent: np.ndarray, edges: np.ndarray, spell) -> np.ndarray:
+        """Probability of each token after the one before it; ``spell`` gives those of unknown words, by their places."""
+        found = COUNT_OF_LEVEL[levels]
+        pair, stats = found[:, 0], found[:, 1:]
+        stats[frequent] = self.stats[at[frequent]]
+        alone = stats[:, 0] / max(self.n, 1) * (1 - self.unknown)
+        new = np.flatnonzero(stats[:, 0] == 0)
         if len(new):
-            keys, word = _spelling(words.take(pa.array(new)))
-            step = np.full(len(word), (1 - sum(_CONTEXTS.values())) / 257)
-            for width, trust in _CONTEXTS.items():
-                letter, context = (self.counts.counts(key) for key in keys[width])
-                step += trust * np.minimum(letter / np.maximum(context, 1), 1)
-            share[new] = self.unknown * 10 ** np.maximum(np.bincount(word, weights=np.log10(step), minlength=len(new)), -290)
-        return np.maximum(share, 1e-300)
-
-
-def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    end = flat_text(pa.array([""])).hashes(np.array([0]), np.array([0]))
-    end_count = model.word_counts[np.searchsorted(model.words, end)] if _member(model.words, end)[0] else np.zeros(1)
-    end_score = np.log10(max(float(end_count[0]) / max(model.n, 1) * (1 - model.unknown), 1e-300))
+            alone[new] = self.unknown * spell(new)
+        followed, rest = np.zeros(len(alone)), np.zeros(len(alone))
+        followed[1:], rest[1:] = stats[:-1, 1], self.back_off * stats[:-1, 2]
+        followed[edges[:-1]] = rest[edges[:-1]] = 0
+        total = followed + rest
+        return np.maximum(np.where(total > 0, (pair + rest * alone) / np.maximum(total, 1), alone), 1e-300)
+
+
+def _score(batches: Iterator[pa.RecordBatch], model: Model, counts: CountFilter, last: bool) -> Iterator[pa.RecordBatch]:
+    """Add what one block of the filter knows to ``levels``; with the last block, score the texts."""
     for batch in slices(batches, "text", _SCORED_BYTES):
         flat, starts, ends, hashes, edges = tokens(batch.column("text"))
-        distinct, first, number = np.unique(hashes, return_index=True, return_inverse=True)
-        frequent = _member(model.words, distinct)
-        count = np.zeros(len(distinct), dtype=np.int64)
-        count[frequent] = model.word_counts[np.searchsorted(model.words, distinct[frequent])]
-        alone = model.word_scores(lower_strings(flat, starts[first], ends[first]), distinct)
-        probability = alone[number]
-        common = _member(model.context, distinct)[number]
-        pair = np.flatnonzero(common & np.concatenate([[False], common[:-1]]))
-        keys = _pairs(hashes, edges)[pair]
-        pair, keys = pair[keys != 0], keys[keys != 0]
-        after = model.counts.counts(keys) / np.maximum(count[number[pair - 1]], 1) * (1 - model.unknown)
-        probability[pair] = 0.5 * probability[pair] + 0.5 * after
-        owner = np.repeat(np.arange(len(flat)), np.diff(edges))
-        summed = lambda values: np.bincount(owner, weights=values, minlength=len(flat))
-        seen = frequent[number]
-        rare = np.flatnonzero(~seen)
+        at, frequent = _member(model.words, hashes)
+        levels = counts.levels(model.queries(hashes, edges, frequent).ravel())
+        if counts.first:
+            levels = np.maximum(levels, np.frombuffer(b"".join(batch.column("levels").to_pylist()), dtype=np.uint8))
+        if not last:
+            offsets = pa.py_buffer((4 * edges).astype(np.int32))
+            known = pa.Array.from_buffers(pa.binary(), len(flat), [None, offsets, pa.py_buffer(levels)])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "held_out", "text")), known], names=["doc_id", "held_out", "text", "levels"])
+            continue
+
+        def spell(new: np.ndarray) -> np.ndarray:
+            _, first, number = np.unique(hashes[new], return_index=True, return_inverse=True)
+            return model.spelled(lower_strings(flat, starts[new[first]], ends[new[first]]))[number]
+
+        probability = model.probabilities(levels.reshape(-1, 4), at, frequent, edges, spell)
+        exact = np.zeros(len(hashes))
+        exact[frequent] = model.base(model.stats[at[frequent], 0])
+        rare = np.flatnonzero(~frequent)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 batch.column("held_out"),
-                pa.array(np.diff(edges) + 1),
-                pa.array(summed(seen).astype(np.int64) + int(end_count[0] > 0)),
-                pa.array(summed(np.where(seen, model.base(count)[number], 0)) + model.base(end_count)[0]),
-                pa.array(summed(np.log10(probability)) + end_score),
+                pa.array(np.diff(edges)),
+                pa.array(np.add.reduceat(frequent.astype(np.int64), edges[:-1])),
+                pa.array(np.add.reduceat(exact, edges[:-1])),
+                pa.array(np.add.reduceat(np.log10(probability), edges[:-1])),
                 pa.ListArray.from_arrays(np.searchsorted(rare, edges).astype(np.int32), pa.array(hashes[rare].view(np.int64))),
             ],
             names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"],
@@ -295,50 +346,86 @@ def held_out(doc_id: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+@dataclass
+class Learned:
+    """A model, its stored filter with the number of segments, and the stored statistics of all words."""
+
+    model: Model
+    segments: DataFrame
+    total: int
+    stats: DataFrame
+
+
+def _stored(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    path = tables.fresh_output_path(df.sparkSession, name)
+    tables.write_parquet(df, path)
+    return tables.read_parquet(df.sparkSession, path), path
+
+
+def learn(texts: DataFrame) -> Learned:
+    """Count all words and all pairs of neighbouring words in ``text``."""
+    spark = texts.sparkSession
+    words, words_path = _stored(word_counts(texts), "word-counts")
+    totals = words.agg(F.sum("n").alias("n"), F.count("*").alias("distinct"), F.sum((F.col("n") == 1).cast("long")).alias("once")).first()
+    n = totals.n or 0
+    pairs, pairs_path = _stored(pair_counts(texts), "pair-counts")
+    keyed = words.mapInArrow(_word_keys, "key long, n long")
+    stats, _ = _stored(keyed.join(followers(pairs), "key", "left").na.fill(0), "word-statistics")
+
+    least = least_count(words, FREQUENT_WORDS)
+    frequent = stats.where(F.col("n") >= least).toArrow()
+    keys = frequent.column("key").to_numpy().view(_U64)
+    order = np.argsort(keys)
+    table = np.stack([frequent.column(c).to_numpy().astype(np.float64) for c in ("n", "followed", "followers")], axis=1)[order]
+    unknown = min(0.5, max(1, totals.once or 0) / max(n, 2))
+    model = Model(keys[order], table, letter_counts(words), n, totals.distinct, unknown)
+
+    counted = pairs.select("key", "n")
+    for salt, name in ((_WORD, "n"), (_FOLLOWED, "followed"), (_FOLLOWERS, "followers")):
+        rare = stats.where((F.col("n") < least) & (F.col(name) > 0))
+        counted = counted.unionByName(rare.select(F.col("key").bitwiseXOR(F.lit(int(salt))).alias("key"), F.round(name).cast("long").alias("n")))
+    path = tables.fresh_output_path(spark, "count-filter")
+    total = store_filter(counted, path)
+    for path_done in (words_path, pairs_path):
+        tables.remove_own_output(spark, path_done)
+    return Learned(model, spark.read.schema("segment long, bits binary").parquet(path), total, stats)
+
+
+def score_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Learn from the documents that are not held out, and score all of them.
 
     Per row: ``n_tokens`` (words and one end), ``n_known`` (those seen in
     training), ``train_tokens``, ``base_score`` (log10 probability under smoothed
     word shares, from exact counts) and ``score`` (the model's own).  NULL texts
-    are empty.  With nothing to learn from, every token is unknown."""
+    are empty.  With nothing to learn from, every token is unknown.  A filter larger than
+    ``block_bytes`` is used block by block, with the same result."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", held_out("doc_id", HOLD_OUT).alias("held_out"), "text")
-    training = docs.where(~F.col("held_out"))
-    path = tables.fresh_output_path(spark, "word-counts")
-    tables.write_parquet(word_counts(training), path)
-    words = tables.read_parquet(spark, path)
-    totals = words.agg(F.sum("n").alias("n"), F.count("*").alias("distinct"), F.sum((F.col("n") == 1).cast("long")).alias("once")).first()
-    n = totals.n or 0
-    keyed = words.mapInArrow(_word_keys, "key long, n long")
-
-    def most_frequent(room: int) -> tuple[np.ndarray, np.ndarray]:
-        found = keyed.where(F.col("n") >= least_count(words, room)).toArrow()
-        keys = found.column("key").to_numpy().view(_U64)
-        order = np.argsort(keys)
-        return keys[order], found.column("n").to_numpy()[order]
-
-    frequent, counts = most_frequent(FREQUENT_WORDS)
-    context = np.sort(most_frequent(CONTEXT_WORDS)[0])
-    pairs = pair_counts(training, spark.sparkContext.broadcast(context))
-    letters = words.mapInArrow(_letter_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    grams = tables.fresh_output_path(spark, "n-gram-counts")
-    tables.write_parquet(keyed.unionByName(pairs).unionByName(letters), grams)
-    unknown = min(0.5, max(1, totals.once or 0) / max(n, 2))
-    model = spark.sparkContext.broadcast(Model(build_filter(tables.read_parquet(spark, grams)), frequent, counts, context, n, totals.distinct, unknown))
+    learned = learn(docs.where(~F.col("held_out")))
+    n, distinct, total = learned.model.n, learned.model.distinct, learned.total
+    model = spark.sparkContext.broadcast(learned.model)
 
-    scored_path = tables.fresh_output_path(spark, "document-scores")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.mapInArrow(lambda batches: _score(batches, model.value), f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>")
-    tables.write_parquet(scored.withColumn("row", F.monotonically_increasing_id()), scored_path)
-    scored = tables.read_parquet(spark, scored_path)
+    known = f"doc_id {kind}, held_out boolean, text string, levels binary"
+    result = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    step, before = max(1, block_bytes // _SEGMENT_BYTES), None
+    for first in range(0, total, step):
+        last = first + step >= total
+        block = spark.sparkContext.broadcast(read_filter(learned.segments, first, first + step, total))
+        passed = docs.mapInArrow(lambda batches, block=block, last=last: _score(batches, model.value, block.value, last), result if last else known)
+        docs, path = _stored(passed.withColumn("row", F.monotonically_increasing_id()) if last else passed, "document-scores")
+        block.unpersist()
+        if before is not None:
+            tables.remove_own_output(spark, before)
+        before = path
+    scored = docs
     rare = scored.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
     count = F.coalesce(F.col("n"), F.lit(0))
     exact = (
-        rare.join(keyed, "key", "left")
+        rare.join(learned.stats, "key", "left")
         .groupBy("row")
         .agg(
-            F.sum(F.col("times") * F.log10((count + 0.1) / F.lit(n + 0.1 * (totals.distinct + 1)))).alias("rare_score"),
+            F.sum(F.col("times") * F.log10((count + 0.1) / F.lit(n + 0.1 * (distinct + 1)))).alias("rare_score"),
             F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("rare_known"),
         )
     )

@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from shelfscope.llm import html_text, language_id, language_model, queries, toxicity
@@ -26,6 +27,32 @@ def test_base_scores_are_exact(documents):
         assert -math.inf < row.score < 0
 
 
+def test_next_word_probabilities_add_up_to_one(documents):
+    texts = [prose(k, 300) for k in range(40)] + ["amber birch"] * 500 + ["lonely"]
+    learned = language_model.learn(documents(texts))
+    counts, model = language_model.read_filter(learned.segments, 0, learned.total, learned.total), learned.model
+    words = sorted({word for text in texts for word in text.split()})
+    for before in ("amber", "birch", "lonely", "neverseen", words[7], words[90]):
+        column = pa.array([f"{before} {word}" for word in [*words, "", "anynewword"]])
+        _, _, _, hashes, edges = language_model.tokens(column)
+        at, frequent = language_model._member(model.words, hashes)
+        levels = counts.levels(model.queries(hashes, edges, frequent).ravel()).reshape(-1, 4)
+        after = model.probabilities(levels, at, frequent, edges, lambda new: 1.0)[edges[:-1] + 1]
+        assert after.sum() == pytest.approx(1, abs=0.01)
+
+
+def test_scores_do_not_depend_on_blocks_or_on_which_words_are_frequent(documents, monkeypatch):
+    docs = documents(ODD_TEXTS + [" ".join(f"w{(k * 7919 + j * j) % 9001}" for j in range(1500)) for k in range(40)])
+    exact = {row.doc_id: row for row in language_model.score_documents(docs).collect()}
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 50)
+    whole = {row.doc_id: row for row in language_model.score_documents(docs).collect()}
+    for row in language_model.score_documents(docs, block_bytes=1 << 16).collect():
+        one, known = whole[row.doc_id], exact[row.doc_id]
+        assert (row.n_tokens, row.n_known, row.score) == (one.n_tokens, one.n_known, one.score)
+        assert (row.n_tokens, row.n_known, row.base_score) == (known.n_tokens, known.n_known, pytest.approx(known.base_score))
+        assert abs(row.score - known.score) <= 0.08 * row.n_tokens
+
+
 def test_languages_of_held_out_documents(spark, medium_dir):
     truth = {row.doc_id: row.lang for row in spark.read.parquet(os.path.join(medium_dir, "documents.parquet")).collect()}
     rows = [row for row in queries.predicted_languages(spark, medium_dir).collect() if row.held_out]
