@@ -33,7 +33,7 @@ BLOCK_BYTES = 128 << 20
 # Words whose exact counts every worker holds, 32 bytes each; other words have theirs in the filter.
 FREQUENT_WORDS = 1_000_000
 # Weight of a word's share of all tokens: so many times the number of different words seen after the previous one.
-BACK_OFF = 1.0
+BACK_OFF = 3.0
 
 _SEGMENT_BYTES = 1 << 16
 # A first level that is wrongly found makes an unseen n-gram a seen one, so it is probed more often.
