@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.hashing import DEFAULT_NUM_FEATURES
-from shelfscope.operators import cleaning, features, interactions, similarity, vectors
+from shelfscope.operators import cleaning, explanations, features, interactions, similarity, vectors
 from shelfscope.sources.tables import (
     ITEM_LANDED,
     REVIEW_LANDED,
@@ -273,6 +273,17 @@ def recommend_exact_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_recommendations(spark, pairs, "recommendations_exact")
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each listed item the other reviewed item that led to it most: "because you reviewed ..."."""
+    inputs = SimilarityInputs(spark, data_dir)
+    pairs = similarity.similar_pairs(inputs.users, inputs.docs, user_key="user_key")
+    nearest = pairs.groupBy("user_id", F.col("parent_asin").alias("item")).agg(F.min(F.struct("distance", "doc_id")).alias("nearest"))
+    ranked = similarity.top_k(nearest.select("user_id", "item", "nearest.*"))
+    listed = _materialized(ranked.withColumn("place", F.monotonically_increasing_id()), "listed_items")
+    parts = explanations.match_parts(listed, clean_review_table(spark, data_dir), inputs.weights)
+    return explanations.strongest_reasons(listed, _materialized(parts, "match_parts"))
+
+
 def recommend_lsh_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten nearest items per user among hashed candidates, written as Parquet."""
     pairs = SimilarityInputs(spark, data_dir).hashed_pairs()
