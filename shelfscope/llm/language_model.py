@@ -40,7 +40,7 @@ _SEGMENT_BYTES = 1 << 16
 _FIRST_PROBES, _PROBES = 8, 3
 _FILLED = 0.3
 _COUNTED_BYTES = 4 << 20
-_SCORED_BYTES = 4 << 20
+_SCORED_BYTES = 2_000_000
 _U64 = np.uint64
 _PAIR, _WORD, _FOLLOWED, _FOLLOWERS = (_U64(x) for x in (0x51ED270B, 0x2545F491, 0x9E6C63D0, 0x3C6EF372))
 _BLANKS = 3  # stand before a word's first letter; also the longest context of a letter
