@@ -57,7 +57,8 @@ class _Words:
         languages = flat_text(batch.column("lang"))
         salt = np.repeat(languages.hashes(languages.bounds[:-1], languages.bounds[1:]), counts)
         self.owner = np.repeat(np.arange(len(counts)), counts)
-        self.keys = mix(self.flat.hashes(self.starts, self.ends, lower=True) + salt)
+        # A plain sum would give "es" in German and "de" in Spanish one key.
+        self.keys = mix(self.flat.hashes(self.starts, self.ends, lower=True) + mix(salt ^ _STEP))
         self.keys[self.keys == 0] = 1
 
     def following(self) -> np.ndarray:

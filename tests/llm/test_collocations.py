@@ -67,3 +67,11 @@ def test_no_phrases(spark):
     docs = spark.createDataFrame([(1, "one two", "en"), (2, None, None)], "doc_id long, text string, lang string")
     assert collocations.mine_collocations(docs).count() == 0
     assert collocations.mine_collocations(docs.limit(0)).count() == 0
+
+
+def test_words_named_like_languages(spark):
+    # "es" is a German word and "de" a Spanish one, while "de" and "es" also name the languages.
+    rows = [(k, text, lang) for k in range(40) for text, lang in (("gibt es viel, wenn es geht", "de"), ("casa de campo, cerca de aqui", "es"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = collocations.mine_collocations(docs).collect()
+    assert sorted(tuple(row) for row in found) == plain_phrases([(lang, text) for _, text, lang in rows], 30, 2000)
