@@ -94,6 +94,16 @@ def test_pair_exactly_at_threshold_is_excluded(spark):
     assert similarity.similar_pairs(users, docs).count() == 0
 
 
+def test_pairs_are_compared_without_a_row_for_each(spark):
+    # all vectors share one feature, and few are near each other
+    users = spark.range(60).selectExpr("string(id) AS user_id", "array(struct(0 AS index, 0.6D AS value), struct(int(id) + 1 AS index, 0.8D AS value)) AS entries")
+    docs = spark.range(50).selectExpr("id AS doc_id", "concat('i', id) AS parent_asin", "array(struct(0 AS index, 0.6D AS value), struct(int(id) + 1 AS index, 0.8D AS value)) AS entries")
+    pairs = similarity.similar_pairs(users, docs)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan and "Generate" not in plan
+    assert sorted((int(r.user_id), r.doc_id, r.parent_asin) for r in pairs.collect()) == [(k, k, f"i{k}") for k in range(50)]
+
+
 def test_top_k_ties_keep_smallest_keys(spark):
     pairs = spark.createDataFrame([("u", f"i{n:02d}", 0.5) for n in range(11, 0, -1)], "user_id string, item string, distance double")
     ranked = similarity.top_k(pairs, 10).orderBy("rank").collect()
