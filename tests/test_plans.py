@@ -1,9 +1,11 @@
 """Physical-plan properties the jobs rely on at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.operators import cleaning, similarity
+from shelfscope.operators import cleaning, similarity, vectors
 from shelfscope.plans import recommendations, reports, text_jobs
 from shelfscope.sources import landing
 from shelfscope.sources.tables import fresh_output_path, read_table
@@ -48,3 +50,15 @@ def test_reading_one_category_prunes_partitions(spark, small_dir):
     assert "PartitionFilters: [isnotnull(category" in plan and "Garden_Tools" in plan
     assert read_table(spark, small_dir, "review_landed").filter(F.col("category") == "Garden_Tools").count() == \
         landing.read_category(spark, root, "Garden_Tools").count()
+
+
+def _profiles(spark):
+    reviews = spark.createDataFrame([("u", "a", 5.0), ("u", "b", 2.0)], "user_id string, parent_asin string, rating double")
+    weights = spark.createDataFrame([(1, "a", 3, 0.5, 1.0), (2, "b", 3, 0.5, 2.0)], "doc_id long, parent_asin string, bucket int, idf double, weight double")
+    return vectors.user_profiles(reviews, weights), weights
+
+
+def test_item_vectors_reach_users_packed(spark):
+    profiles, _ = _profiles(spark)
+    assert [tuple(row) for row in profiles.collect()] == [("u", 3, 9.0)]
+    assert not re.search(r"hashpartitioning\(user_id#\d+, bucket#", _plan(profiles))
