@@ -62,3 +62,10 @@ def test_item_vectors_reach_users_packed(spark):
     profiles, _ = _profiles(spark)
     assert [tuple(row) for row in profiles.collect()] == [("u", 3, 9.0)]
     assert not re.search(r"hashpartitioning\(user_id#\d+, bucket#", _plan(profiles))
+
+
+def test_user_vectors_need_no_second_shuffle(spark):
+    profiles, weights = _profiles(spark)
+    users, _ = recommendations.unit_vector_tables(weights, profiles)
+    assert len(re.findall(r"hashpartitioning\(user_id#\d+, \d+\)", _plan(users))) == 1
+    assert len(users.first().entries) == 1
