@@ -24,7 +24,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.bpe import BATCH_BYTES, DocumentEncoder, WordBpe, byte_characters, default_tokenizer_file, distribute_file
+from shelfscope.llm.bpe import DocumentEncoder, WordBpe, byte_characters, default_tokenizer_file, distribute_file
 from shelfscope.llm.flat_text import mix, slices
 from shelfscope.sources import tables
 
@@ -33,6 +33,9 @@ END_OF_DOCUMENT = 1
 NULL_KEY = -(2**63)
 _SPACE = 2  # bits for each key of a level; more are faster, fewer are smaller
 _READ_IDS = 1 << 20
+# The library merges word by word, so a worker that writes shards remembers more and looks at more text at once.
+REMEMBERED_PIECES = 600_000
+BATCH_BYTES = 4 << 20
 
 MANIFEST = "shard long, name string, first_key long, documents long, ids long, id_bytes int"
 
@@ -136,7 +139,7 @@ def _library_encoder(path: str) -> DocumentEncoder:
             made = (model.tokenize(word if word.isalpha() and word.isascii() else word.encode().decode("latin-1").translate(characters)) for word in words)
             return [b"".join([token.id.to_bytes(4, "little") for token in tokens]) for tokens in made]
 
-        _encoders[path] = DocumentEncoder(WordBpe(path), merge)
+        _encoders[path] = DocumentEncoder(WordBpe(path), merge, REMEMBERED_PIECES)
     return _encoders[path]
 
 
