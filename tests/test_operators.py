@@ -37,6 +37,40 @@ def test_repeated_reviews_and_item_rows_each_count(spark):
     assert vectors.scale_by_rating(reviews, weights).count() == 4
 
 
+def test_profiles_of_term_counts_equal_those_of_weights(spark):
+    reviews = spark.createDataFrame([("u", "i", 2.0), ("u", "j", 3.0), ("v", "j", 1.5)], "user_id string, parent_asin string, rating double")
+    rows = [("i", 0, 2.0, 0.7), ("i", 1, 1.0, 0.0), ("j", 0, 1.0, 0.7), ("j", 2, 4.0, 1.3), ("j", 2, 1.0, 1.3)]
+    weights = spark.createDataFrame(rows, "parent_asin string, bucket int, tf double, idf double").withColumn("weight", F.col("tf") * F.col("idf"))
+    plain = {(r.user_id, r.bucket): r.value for r in vectors.user_profiles(reviews, weights.drop("tf", "idf")).collect()}
+    counted = {(r.user_id, r.bucket): r.value for r in vectors.user_profiles(reviews, weights).collect()}
+    assert len(plain) == 5 and counted == pytest.approx(plain)
+
+
+def test_similar_pairs_scale_vectors(spark):
+    users = spark.sql("SELECT 'u' AS user_id, array(struct(1 AS index, 30D AS value), struct(2 AS index, 40D AS value)) AS entries")
+    docs = spark.sql("SELECT 7L AS doc_id, 'i' AS parent_asin, array(struct(2 AS index, 0.5D AS value)) AS entries")
+    assert similarity.similar_pairs(users, docs).first().distance == pytest.approx(math.sqrt(2 - 2 * 0.8))
+
+
+def test_stored_vectors_take_less_room_than_their_entries(spark, monkeypatch):
+    """Users have 1 to 5 times the weights of some features, as sums of rated terms are."""
+    rng = random.Random(3)
+    rows = [(f"u{u}", b, rng.randint(1, 5) * math.log(b + 2), 1.0) for u in range(500) for b in rng.sample(range(300), 60)]
+    profiles = spark.createDataFrame(rows, "user_id string, bucket int, value double, idf double").coalesce(1)
+    weights = profiles.limit(60).selectExpr("1L AS doc_id", "'i' AS parent_asin", "bucket", "value AS weight", "idf")
+    stored = {}
+
+    def write(df, path, write_parquet=similarity.tables.write_parquet):
+        write_parquet(df, path)
+        stored[df.columns[0]] = spark.read.parquet(path).selectExpr(f"sum(length({df.columns[0]}))").first()[0]
+
+    monkeypatch.setattr(similarity.tables, "write_parquet", write)
+    users, docs = recommendations.unit_vector_tables(weights, profiles.select("user_id", "bucket", "value"))
+    similarity.similar_pairs(users.coalesce(1), docs)
+    # An index and a value take 12 bytes.
+    assert stored["user_block"] < 12 * len(rows) / 2
+
+
 def _vectors(spark, rows, id_cols):
     long_df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in id_cols) + ", bucket int, weight double, idf double")
     return vectors.assemble(long_df, id_cols, "bucket", "weight", "idf")
