@@ -69,3 +69,13 @@ def test_user_vectors_need_no_second_shuffle(spark):
     users, _ = recommendations.unit_vector_tables(weights, profiles)
     assert len(re.findall(r"hashpartitioning\(user_id#\d+, \d+\)", _plan(users))) == 1
     assert len(users.first().entries) == 1
+
+
+def test_streamed_profiles_meet_by_user_packed(spark, tmp_path):
+    from shelfscope.streaming import jobs
+
+    for batch, sums in enumerate(["'u' AS user_id, array(1, 2) AS bucket, array(1D, 2D) AS value", "'u' AS user_id, array(2, 5) AS bucket, array(3D, 4D) AS value"]):
+        spark.sql(f"SELECT {sums}").write.parquet(f"{tmp_path}/batch={batch}")
+    profiles = jobs.read_profiles(spark, str(tmp_path))
+    assert sorted(map(tuple, profiles.collect())) == [("u", 1, 1.0), ("u", 2, 5.0), ("u", 5, 4.0)]
+    assert not re.search(r"hashpartitioning\(user_id#\d+, bucket#", _plan(profiles))
