@@ -80,6 +80,23 @@ def test_shared_users_with_very_active_users(spark, block_items):
     assert {(row.low, row.high): row.shared_users for row in found.collect()} == expected
 
 
+@pytest.mark.parametrize("heavy_items", [3, 12, 500])
+def test_best_partners_without_pairs_of_heavy_users(spark, heavy_items):
+    rng = random.Random(5)
+    pairs = [(f"u{u}", f"i{rng.randint(0, 60):02}") for u in range(50) for _ in range(40 if u < 4 else 3)] + [("u0", None), (None, "i01"), ("u0", "i01"), ("u0", "i01")]
+    pairs += [("u0", f"only{i}") for i in range(15)]
+    owners = {}
+    for user, item in pairs:
+        if user and item:
+            owners.setdefault(item, set()).add(user)
+    expected = set()
+    for item, users in owners.items():
+        shared = sorted((-len(users & others), other) for other, others in owners.items() if other != item and users & others)
+        expected |= {(item, rank, other, -n) for rank, (n, other) in enumerate(shared[:4], 1)}
+    found = cooccurrence.best_partners(spark.createDataFrame(pairs, "user string, item string"), 4, heavy_items)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_items_reviewed_together_equal_sql(spark, small_dir):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW review_raw AS SELECT * FROM '{os.path.join(small_dir, 'review_raw.parquet')}'")
