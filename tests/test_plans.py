@@ -64,6 +64,13 @@ def test_item_vectors_reach_users_packed(spark):
     assert not re.search(r"hashpartitioning\(user_id#\d+, bucket#", _plan(profiles))
 
 
+def test_item_vectors_are_shuffled_as_term_counts(spark):
+    weights = spark.createDataFrame([(1, "a", 3, 2.0, 0.5, 1.0), (1, "a", 7, 1.0, 0.25, 0.25)], "doc_id long, parent_asin string, bucket int, tf double, idf double, weight double")
+    _, docs = recommendations.unit_vector_tables(weights, None)
+    assert sorted(map(tuple, docs.first().entries)) == [(3, 1.0), (7, 0.25)]
+    assert "collect_list(tf#" in _plan(docs)
+
+
 def test_user_vectors_need_no_second_shuffle(spark):
     profiles, weights = _profiles(spark)
     users, _ = recommendations.unit_vector_tables(weights, profiles)
