@@ -49,3 +49,10 @@ def test_similar_items_equal_all_pairs(spark, small_dir):
         assert found.keys() == expected.keys()
         assert all(abs(found[key] - expected[key]) < 2e-6 for key in found)
     assert len(found) > 100 and any(rank == 10 for _, rank, _ in found) and ("None", 1, "none") in found
+
+
+def test_only_term_counts_and_idf_are_stored_besides_the_lists(spark, small_dir, monkeypatch):
+    stored, write = [], recommendations._materialized
+    monkeypatch.setattr(recommendations, "_materialized", lambda df, name: stored.append(name) or write(df, name))
+    recommendations.similar_items(spark, small_dir)
+    assert stored == ["item_terms", "item_terms"]
